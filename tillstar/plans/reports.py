@@ -111,11 +111,11 @@ def employee_sales_by_month(fact: DataFrame, employees_history: DataFrame) -> Da
     s = sale_lines(fact).where(F.col("employee_id").isNotNull())
     per_day = s.groupBy("employee_id", "sale_date").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("line_total").alias("revenue"))
-    h = employees_history.select("employee_key", "employee_id", F.col("store_id").alias("h_store_id"),
-                                 "start_date", "end_date")
-    cond = ((per_day.employee_id == h.employee_id) & (h.start_date <= per_day.sale_date)
-            & (h.end_date.isNull() | (h.end_date > per_day.sale_date)))
-    j = per_day.join(h, cond).drop(h.employee_id)
+    h = employees_history.select("employee_key", F.col("employee_id").alias("h_employee_id"),
+                                 F.col("store_id").alias("h_store_id"), "start_date", "end_date")
+    cond = ((F.col("employee_id") == F.col("h_employee_id")) & (F.col("start_date") <= F.col("sale_date"))
+            & (F.col("end_date").isNull() | (F.col("end_date") > F.col("sale_date"))))
+    j = per_day.join(h, cond)
     g = j.groupBy("employee_key", F.year("sale_date").alias("year"), F.month("sale_date").alias("month"),
                   "employee_id", "h_store_id").agg(
         F.sum("lines").cast("bigint").alias("lines"),

@@ -8,7 +8,7 @@ generated with `spark.range` and date arithmetic.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,17 +24,19 @@ CALENDAR_START = dt.date(2022, 1, 1)
 CALENDAR_END = dt.date(2026, 12, 31)
 
 
-def dim_stores(stores: DataFrame, create_date: dt.date = DEFAULT_START_DATE) -> DataFrame:
+def dim_stores(stores: DataFrame, create_date: dt.date = DEFAULT_START_DATE,
+               extra: Sequence[str] = ()) -> DataFrame:
     return stores.select(
-        "store_id", "store_name", "city", "country", "zip_code", "latitude", "longitude",
+        *extra, "store_id", "store_name", "city", "country", "zip_code", "latitude", "longitude",
         typed_lit(create_date, "date").alias("create_date"),
         typed_lit(None, "date").alias("update_date"),
         typed_lit(True, "boolean").alias("is_active"))
 
 
-def dim_products(products: DataFrame, create_date: dt.date = DEFAULT_START_DATE) -> DataFrame:
+def dim_products(products: DataFrame, create_date: dt.date = DEFAULT_START_DATE,
+                 extra: Sequence[str] = ()) -> DataFrame:
     return products.select(
-        "product_id", "category", "sub_category",
+        *extra, "product_id", "category", "sub_category",
         F.col("description_en").alias("description"),
         F.col("production_cost").alias("base_cost"),
         F.col("sizes").alias("size"),
@@ -44,10 +46,10 @@ def dim_products(products: DataFrame, create_date: dt.date = DEFAULT_START_DATE)
         typed_lit(True, "boolean").alias("is_active"))
 
 
-def dim_customers(customers: DataFrame) -> DataFrame:
+def dim_customers(customers: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Customer attributes unchanged; the transform supplies no audit dates."""
     return customers.select(
-        "customer_id", "name", "email", "telephone", "city", "country", "gender", "date_of_birth",
+        *extra, "customer_id", "name", "email", "telephone", "city", "country", "gender", "date_of_birth",
         typed_lit(None, "date").alias("create_date"),
         typed_lit(None, "date").alias("update_date"))
 

@@ -12,9 +12,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.jobs import dimension_changes, feed_load, lake_extract, warehouse_load
 from tillstar.plans import extract, quality, reports, star
 from tillstar.plans.model import RetailModel
 from tillstar.plans.operational import dedupe_feed
+from tillstar.session import run_folder
+from tillstar.sinks import lake
 from tillstar.sources.feeds import Feeds
 from tillstar.tables import TRANSACTIONS
 
@@ -154,3 +157,234 @@ def transform_by_target(spark: SparkSession, root: str) -> DataFrame:
     for r in rows[1:]:
         result = result.unionByName(r)
     return result
+
+
+# ---------------------------------------------------------------------------
+# Jobs that write. Each run works in its own folder under the session's
+# checkpoint folder and returns what it wrote, read back.
+
+
+FULL_RUN_DATE = dt.date(2026, 1, 2)
+
+
+def _load_through(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Load the feeds into a fresh operational store up to `table` (parents first)."""
+    from tillstar.tables import LOAD_ORDER, OPERATIONAL
+    needed = {table}
+    frontier = [table]
+    while frontier:
+        t = frontier.pop()
+        for p in OPERATIONAL[t].references.values():
+            if p not in needed:
+                needed.add(p)
+                frontier.append(p)
+    store = feed_load.operational_store(spark, run_folder(spark, f"load-{table}"))
+    feed_load.load_tables(store, Feeds(spark, root), [t for t in LOAD_ORDER if t in needed])
+    return store.read(table)
+
+
+def load_stores(spark: SparkSession, root: str) -> DataFrame:
+    return _load_through(spark, root, "stores")
+
+
+def load_employees(spark: SparkSession, root: str) -> DataFrame:
+    return _load_through(spark, root, "employees")
+
+
+def load_customers(spark: SparkSession, root: str) -> DataFrame:
+    return _load_through(spark, root, "customers")
+
+
+def load_products(spark: SparkSession, root: str) -> DataFrame:
+    return _load_through(spark, root, "products")
+
+
+def load_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return _load_through(spark, root, "transactions")
+
+
+def load_feeds_all_or_nothing(spark: SparkSession, root: str) -> DataFrame:
+    store = feed_load.operational_store(spark, run_folder(spark, "load-all"))
+    return feed_load.load_all_or_nothing(store, Feeds(spark, root))
+
+
+def restart_feed_load(spark: SparkSession, root: str) -> DataFrame:
+    """A first run stopped after customers and stores; the rerun loads all five."""
+    feeds = Feeds(spark, root)
+    store = feed_load.operational_store(spark, run_folder(spark, "restart"))
+    feed_load.load_tables(store, feeds, ["customers", "stores"])
+    reports = feed_load.load_tables(store, feeds)
+    rows = [(r.table_name, r.rows_inserted, r.rows_total) for r in reports]
+    return spark.createDataFrame(rows, "table_name string, rows_inserted bigint, rows_total bigint")
+
+
+def load_requested_tables(spark: SparkSession, root: str) -> DataFrame:
+    store = feed_load.operational_store(spark, run_folder(spark, "requested"))
+    reports = feed_load.load_tables(store, Feeds(spark, root), ["transactions", "nope", "customers"])
+    return feed_load.reports_frame(spark, reports).select("load_order", "table_name", "rows_inserted")
+
+
+def extract_full_to_lake(spark: SparkSession, root: str) -> DataFrame:
+    lake_root = run_folder(spark, "lake")
+    folders = lake_extract.extract_full(RetailModel(spark, root).operational(), lake_root, FULL_RUN_DATE)
+    parts = [lake.file_stats(spark.read.parquet(f)).select(F.lit(t).alias("table_name"), "*")
+             for t, f in folders.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def extract_daily_to_lake(spark: SparkSession, root: str) -> DataFrame:
+    lake_root = run_folder(spark, "lake")
+    folders = lake_extract.extract_daily(RetailModel(spark, root).operational(), lake_root, EXTRACT_DAY)
+    parts = [spark.read.parquet(f).agg(F.count(F.lit(1)).alias("row_count"))
+             .select(F.lit(t).alias("table_name"), "row_count") for t, f in folders.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def overwrite_lake_day(spark: SparkSession, root: str) -> DataFrame:
+    """Write two days, rewrite the first with fewer rows, then with none."""
+    lake_root = run_folder(spark, "lake")
+    txn = RetailModel(spark, root).ops.transactions
+    day1, day2 = dt.date(2024, 7, 1), dt.date(2024, 7, 2)
+    f1 = lake.day_folder(lake_root, "transactions", day1, "delta")
+    f2 = lake.day_folder(lake_root, "transactions", day2, "delta")
+    lake.write_day(extract.extract_transactions_day(txn, day1), f1)
+    lake.write_day(extract.extract_transactions_day(txn, day2), f2)
+    lake.write_day(extract.extract_transactions_day(txn, day1).where(F.col("payment_method") == "Card"), f1)
+    lake.write_day(extract.extract_transactions_day(txn, day1).limit(0), f1)
+    parts = [spark.read.parquet(f).agg(F.count(F.lit(1)).alias("row_count"))
+             .select(F.lit(d).alias("run_date"), "row_count") for d, f in ((day1, f1), (day2, f2))]
+    return parts[0].unionByName(parts[1])
+
+
+def read_lake_day(spark: SparkSession, root: str) -> DataFrame:
+    """Read the written run date and a run date with no folders."""
+    lake_root = run_folder(spark, "lake")
+    lake_extract.extract_full(RetailModel(spark, root).operational(), lake_root, FULL_RUN_DATE)
+    parts = []
+    for run_date in (FULL_RUN_DATE, FULL_RUN_DATE + dt.timedelta(days=1)):
+        for t in lake_extract.TABLE_ORDER:
+            df = lake.read_day(spark, lake.day_folder(lake_root, t, run_date))
+            if df is None:
+                parts.append(spark.range(1).select(
+                    F.lit(run_date).alias("run_date"), F.lit(t).alias("table_name"),
+                    F.lit(None).cast("bigint").alias("row_count"), F.lit(True).alias("skipped")))
+            else:
+                parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(
+                    F.lit(run_date).alias("run_date"), F.lit(t).alias("table_name"),
+                    "row_count", F.lit(False).alias("skipped")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _warehouse_after_full_load(spark: SparkSession, root: str):
+    base = run_folder(spark, "warehouse")
+    lake_extract.extract_full(RetailModel(spark, root).operational(), base, FULL_RUN_DATE)
+    wh = warehouse_load.warehouse_store(spark, base)
+    wh.create_all()
+    loads = warehouse_load.load_warehouse(spark, base, wh, FULL_RUN_DATE)
+    return base, wh, loads
+
+
+def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    _, _, loads = _warehouse_after_full_load(spark, root)
+    return warehouse_load.loads_frame(spark, loads)
+
+
+def rerun_warehouse_load(spark: SparkSession, root: str) -> DataFrame:
+    base, wh, _ = _warehouse_after_full_load(spark, root)
+    loads = warehouse_load.load_warehouse(spark, base, wh, FULL_RUN_DATE, mode="skip_existing")
+    return warehouse_load.loads_frame(spark, loads)
+
+
+def load_warehouse_days(spark: SparkSession, root: str) -> DataFrame:
+    base = run_folder(spark, "warehouse-days")
+    tables = RetailModel(spark, root).operational()
+    wh = warehouse_load.warehouse_store(spark, base)
+    wh.create("fact_sales")
+    rows = []
+    for i in range(7):
+        day = dt.date(2024, 7, 1) + dt.timedelta(days=i)
+        lake_extract.extract_daily(tables, base, day)
+        added = warehouse_load.append_day_facts(spark, base, wh, day)
+        again = warehouse_load.append_day_facts(spark, base, wh, day)
+        rows.append((day, added, again, wh.count("fact_sales")))
+    return spark.createDataFrame(
+        rows, "run_date date, facts_added bigint, facts_added_on_rerun bigint, facts_total bigint")
+
+
+def _star_table(spark: SparkSession, root: str, table: str, rows: DataFrame) -> DataFrame:
+    wh = warehouse_load.warehouse_store(spark, run_folder(spark, table))
+    wh.create(table)
+    warehouse_load.append_to_star(wh, table, rows)
+    return wh.read(table)
+
+
+def fact_sales(spark: SparkSession, root: str) -> DataFrame:
+    return _star_table(spark, root, "fact_sales", RetailModel(spark, root).fact_sales)
+
+
+def dim_stores(spark: SparkSession, root: str) -> DataFrame:
+    return _star_table(spark, root, "dim_stores", RetailModel(spark, root).dim_stores)
+
+
+def dim_products(spark: SparkSession, root: str) -> DataFrame:
+    return _star_table(spark, root, "dim_products", RetailModel(spark, root).dim_products)
+
+
+def dim_customers(spark: SparkSession, root: str) -> DataFrame:
+    return _star_table(spark, root, "dim_customers", RetailModel(spark, root).dim_customers)
+
+
+def dim_employees(spark: SparkSession, root: str) -> DataFrame:
+    rows = star.dim_employees_rows(RetailModel(spark, root).ops.employees)
+    return _star_table(spark, root, "dim_employees", rows)
+
+
+def _changed_dimension(spark, root, table, rows, apply):
+    wh = warehouse_load.warehouse_store(spark, run_folder(spark, table))
+    wh.create(table)
+    warehouse_load.append_to_star(wh, table, rows)
+    apply(wh)
+    apply(wh)   # a replay changes nothing
+    return wh.read(table)
+
+
+def upsert_dim_customers(spark: SparkSession, root: str) -> DataFrame:
+    m = RetailModel(spark, root)
+    return _changed_dimension(spark, root, "dim_customers", m.dim_customers,
+                              lambda wh: dimension_changes.apply_customer_changes(wh, m.feeds.shopper_feed))
+
+
+def upsert_dim_products(spark: SparkSession, root: str) -> DataFrame:
+    m = RetailModel(spark, root)
+    return _changed_dimension(spark, root, "dim_products", m.dim_products,
+                              lambda wh: dimension_changes.apply_product_changes(wh, m.feeds.product_feed))
+
+
+def upsert_dim_stores(spark: SparkSession, root: str) -> DataFrame:
+    m = RetailModel(spark, root)
+    return _changed_dimension(spark, root, "dim_stores", m.dim_stores,
+                              lambda wh: dimension_changes.apply_store_changes(wh, m.feeds.store_feed))
+
+
+def dim_employees_history(spark: SparkSession, root: str) -> DataFrame:
+    m = RetailModel(spark, root)
+    rows = star.dim_employees_rows(m.ops.employees)
+    return _changed_dimension(
+        spark, root, "dim_employees", rows,
+        lambda wh: dimension_changes.apply_employee_changes(wh, m.feeds.staff_feed, m.ops.stores))
+
+
+def employee_sales_by_month(spark: SparkSession, root: str) -> DataFrame:
+    from tillstar.plans.changes import employee_history
+    m = RetailModel(spark, root)
+    history = employee_history(m.dim_employees, m.feeds.staff_feed, m.ops.stores)
+    return reports.employee_sales_by_month(m.fact_sales, history)
