@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,8 +22,10 @@ def survivor_order(columns: Sequence[str]) -> list:
 def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str],
                   rank_col: str = "_rank") -> DataFrame:
     """One row per `key` (null key parts group together): the first by `order`."""
-    w = Window.partitionBy(*key).orderBy(*survivor_order(order))
-    return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) == 1).drop(rank_col)
+    part = ", ".join(f"`{k}`" for k in key)
+    by = ", ".join(f"`{c}` ASC NULLS LAST" for c in order)
+    rank = F.expr(f"row_number() OVER (PARTITION BY {part} ORDER BY {by})")
+    return df.withColumn(rank_col, rank).where(F.col(rank_col) == 1).drop(rank_col)
 
 
 def feed_order(df: DataFrame, key: Sequence[str], feed_file: str = "feed_file") -> list[str]:

@@ -24,30 +24,39 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.columns import fit_length, too_long
 from tillstar.operators.dedupe import first_per_key
 from tillstar.sources.feeds import Feeds
 from tillstar.tables import FEED_FILE, LOAD_ORDER, OPERATIONAL, TableSpec
 
 
+def _q(name: str) -> str:
+    return f"`{name}`"
+
+
 def conform(feed: DataFrame, spec: TableSpec) -> DataFrame:
-    """Table columns in declared order (cast to declared types) plus feed_file."""
-    cols = []
+    """Table columns in declared order (cast to declared types) plus feed_file.
+
+    Built as one SQL projection, so the plan is assembled in a single call
+    however many columns the table has.
+    """
+    exprs = []
     for name, typ in spec.columns:
-        c = F.col(name).cast(typ)
+        c = f"CAST({_q(name)} AS {typ})"
         if name in spec.lengths:
-            c = fit_length(c, spec.lengths[name])
-        cols.append(c.alias(name))
-    return feed.select(*cols, F.col(FEED_FILE))
+            n = spec.lengths[name]
+            c = f"CASE WHEN length({c}) > {n} THEN rtrim({c}) ELSE {c} END"
+        exprs.append(f"{c} AS {_q(name)}")
+    return feed.selectExpr(*exprs, _q(FEED_FILE))
 
 
 def rule_reasons(spec: TableSpec) -> Column:
     """Array of broken row rules, e.g. ['not_null:name', 'too_long:city']; empty if none."""
-    checks = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in spec.not_null]
-    checks += [F.when(too_long(c, n), F.lit(f"too_long:{c}")) for c, n in spec.lengths.items()]
+    checks = [f"CASE WHEN {_q(c)} IS NULL THEN 'not_null:{c}' END" for c in spec.not_null]
+    checks += [f"CASE WHEN coalesce(length(rtrim({_q(c)})) > {n}, false) THEN 'too_long:{c}' END"
+               for c, n in spec.lengths.items()]
     if not checks:
-        return F.array().cast("array<string>")
-    return F.filter(F.array(*checks), lambda x: x.isNotNull())
+        return F.expr("CAST(array() AS array<string>)")
+    return F.expr(f"filter(array({', '.join(checks)}), r -> r IS NOT NULL)")
 
 
 def reference_flags(rows: DataFrame, spec: TableSpec,

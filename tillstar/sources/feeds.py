@@ -27,9 +27,12 @@ class Feeds:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._frames: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        return read_feed(self.spark, self.root, name)
+        if name not in self._frames:
+            self._frames[name] = read_feed(self.spark, self.root, name)
+        return self._frames[name]
 
     @cached_property
     def store_feed(self) -> DataFrame:
