@@ -388,3 +388,23 @@ def employee_sales_by_month(spark: SparkSession, root: str) -> DataFrame:
     m = RetailModel(spark, root)
     history = employee_history(m.dim_employees, m.feeds.staff_feed, m.ops.stores)
     return reports.employee_sales_by_month(m.fact_sales, history)
+
+
+def list_drop_files(spark: SparkSession, root: str) -> DataFrame:
+    from tillstar.sources import csv_text
+    return csv_text.drop_files(Feeds(spark, root).csv_drops)
+
+
+def csv_records(spark: SparkSession, root: str) -> DataFrame:
+    from tillstar.plans.csv_load import table_records
+    return table_records(Feeds(spark, root).csv_drops).select("file_name", "record_no", "n_fields", "fields")
+
+
+def csv_type_violations(spark: SparkSession, root: str) -> DataFrame:
+    from tillstar.plans.csv_load import type_violations
+    return type_violations(Feeds(spark, root).csv_drops)
+
+
+def load_csv_drops(spark: SparkSession, root: str) -> DataFrame:
+    from tillstar.jobs.csv_drop_load import load_drops
+    return load_drops(spark, Feeds(spark, root).csv_drops, run_folder(spark, "csv-drops"))
