@@ -408,3 +408,25 @@ def csv_type_violations(spark: SparkSession, root: str) -> DataFrame:
 def load_csv_drops(spark: SparkSession, root: str) -> DataFrame:
     from tillstar.jobs.csv_drop_load import load_drops
     return load_drops(spark, Feeds(spark, root).csv_drops, run_folder(spark, "csv-drops"))
+
+
+def approx_distinct_customers_by_store_month(spark: SparkSession, root: str) -> DataFrame:
+    from tillstar.plans import estimates
+    return estimates.distinct_buyers_by_store_month(RetailModel(spark, root).fact_sales)
+
+
+def approx_line_total_quantiles_by_category(spark: SparkSession, root: str) -> DataFrame:
+    from tillstar.plans import estimates
+    m = RetailModel(spark, root)
+    return estimates.line_total_quantiles_by_category(m.fact_sales, m.dim_products)
+
+
+def approx_top_skus(spark: SparkSession, root: str) -> DataFrame:
+    from tillstar.plans import estimates
+    return estimates.frequent_skus(RetailModel(spark, root).fact_sales)
+
+
+def forecast_store_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    from tillstar.plans.forecast import forecast_store_daily_revenue as forecast
+    daily = reports.daily_store_sales(RetailModel(spark, root).fact_sales)
+    return forecast(daily.select("store_id", "sale_date", "revenue"))
