@@ -12,7 +12,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.merge import insert_if_absent
@@ -21,7 +21,7 @@ from tillstar.plans.quality import load_violations
 from tillstar.plans.operational import OperationalModel
 from tillstar.sinks.store import TableStore
 from tillstar.sources.feeds import Feeds
-from tillstar.tables import FEED_FILE, LOAD_ORDER, OPERATIONAL
+from tillstar.tables import LOAD_ORDER, OPERATIONAL
 
 log = logging.getLogger(__name__)
 
@@ -35,28 +35,37 @@ class LoadReport:
     table_name: str
     rows_inserted: int
     rows_rejected: int
-    rows_total: int
-    inserted_by_file: DataFrame
+    store: TableStore
+
+    @property
+    def rows_total(self) -> int:
+        return self.store.count(self.table_name)
 
 
 def load_table(store: TableStore, feed: DataFrame, table_name: str,
                parents: Mapping[str, DataFrame] | None = None) -> LoadReport:
     """Load one feed into its keyed table; references are checked against `parents`,
-    by default the parent tables as stored."""
+    by default the parent tables as stored.
+
+    Two writes: the new rows are appended straight to the table (the anti join
+    against the stored keys is planned before any file is added), and the
+    rejected rows replace the table's quarantine. Row counts come from
+    observed metrics of those writes, not from extra passes.
+    """
     spec = OPERATIONAL[table_name]
     if parents is None:
         parents = {p: store.read(p) for p in spec.references.values()}
     plan = plan_load(feed, spec, parents)
     new_rows = insert_if_absent(plan.survivors, store.read(table_name), spec.key)
-    staged = store.stage(new_rows, f"{table_name}-insert")
-    rejected = store.stage(plan.rejected, f"{table_name}-rejects")
-    rejected.write.mode("overwrite").parquet(f"{store.root}/_quarantine/{table_name}")
-    inserted = staged.count()
-    store.append(table_name, staged.select(*spec.column_names))
-    return LoadReport(
-        table_name=table_name, rows_inserted=inserted, rows_rejected=rejected.count(),
-        rows_total=store.count(table_name),
-        inserted_by_file=staged.groupBy(FEED_FILE).agg(F.count(F.lit(1)).alias("rows_inserted")))
+
+    inserted = Observation(f"inserted_{table_name}")
+    new_rows = new_rows.observe(inserted, F.count(F.lit(1)).alias("n"))
+    store.append(table_name, new_rows.select(*spec.column_names))
+    rejected = Observation(f"rejected_{table_name}")
+    (plan.rejected.observe(rejected, F.count(F.lit(1)).alias("n"))
+     .write.mode("overwrite").parquet(f"{store.root}/_quarantine/{table_name}"))
+    return LoadReport(table_name=table_name, rows_inserted=int(inserted.get["n"]),
+                      rows_rejected=int(rejected.get["n"]), store=store)
 
 
 def requested_tables(names: Sequence[str]) -> list[str]:

@@ -14,7 +14,7 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.keys import largest_key
@@ -49,8 +49,10 @@ class TableLoad:
 def append_to_star(warehouse: TableStore, table: str, rows: DataFrame, mode: str = "append") -> int:
     """Append by column name; returns the rows added.
 
-    Modes: 'append' fails on a key clash (except for the fact table, which has
-    no declared key); 'skip_existing' leaves out stored business keys.
+    Modes: 'append' fails on a key clash before writing anything (the fact
+    table has no declared key and is appended as is); 'skip_existing' leaves
+    out stored business keys. The added count is an observed metric of the
+    write itself.
     """
     stored = warehouse.read(table)
     bkey = list(STAR_BUSINESS_KEYS[table])
@@ -61,16 +63,15 @@ def append_to_star(warehouse: TableStore, table: str, rows: DataFrame, mode: str
     if table == "dim_employees":
         rows = star.with_employee_keys(rows.drop("employee_key") if "employee_key" in rows.columns else rows,
                                        largest_key(stored, "employee_key"))
-    staged = warehouse.stage(rows, f"{table}-append")
     if mode == "append" and STAR[table].key:
         pkey = list(STAR[table].key) if table != "dim_employees" else bkey
-        bad = key_violations(staged, stored, pkey)
-        if bad.limit(1).count() > 0:
-            sample = [r.asDict() for r in bad.limit(5).collect()]
+        bad = key_violations(rows, stored, pkey)
+        sample = [r.asDict() for r in bad.limit(5).collect()]
+        if sample:
             raise KeyClash(f"{table}: key violations, nothing appended, e.g. {sample}")
-    added = staged.count()
-    warehouse.append(table, staged)
-    return added
+    added = Observation(f"added_{table}")
+    warehouse.append(table, rows.observe(added, F.count(F.lit(1)).alias("n")))
+    return int(added.get["n"])
 
 
 def load_warehouse_table(spark: SparkSession, lake_root: str, warehouse: TableStore, source: str, target: str,
