@@ -25,11 +25,12 @@ def load_drops(spark: SparkSession, files: DataFrame, root: str) -> DataFrame:
         path = f"{base}/operational/{table}"
         new = rows[table]
         if path_exists(spark, path):
-            stored = spark.read.parquet(path)
-            new = insert_if_absent(new, stored, ["drop_folder", *spec.key])
+            new = insert_if_absent(new, stored_table(spark, root, table), ["drop_folder", *spec.key])
         new.write.mode("append").partitionBy("drop_folder").parquet(path)
     return spark.read.parquet(f"{base}/_runs/summary")
 
 
 def stored_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    return spark.read.parquet(f"{root.rstrip('/')}/operational/{table}")
+    """One operational table of every loaded folder (drop_folder first)."""
+    schema = "drop_folder string, " + OPERATIONAL[table].ddl()
+    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/operational/{table}")
