@@ -1,40 +1,9 @@
--- uses: load_customers, load_products, load_stores, load_employees
+-- uses: transactions_survivors, load_customers, load_products, load_stores, load_employees
 -- Sales lines that pass the row rules, one per (invoice_id, line): earliest file, then smallest
 -- values; a survivor with a non-null reference missing from its parent table is rejected.
-SELECT invoice_id, line, customer_id, product_id, size, color, unit_price, quantity, transaction_time,
-       discount, line_total, store_id, employee_id, sku, transaction_type, payment_method, invoice_total
-FROM (
-  SELECT *, row_number() OVER (
-           PARTITION BY invoice_id, line
-           ORDER BY feed_file, customer_id NULLS LAST, product_id NULLS LAST, size NULLS LAST,
-                    color NULLS LAST, unit_price NULLS LAST, quantity NULLS LAST,
-                    transaction_time NULLS LAST, discount NULLS LAST, line_total NULLS LAST,
-                    store_id NULLS LAST, employee_id NULLS LAST, sku NULLS LAST,
-                    transaction_type NULLS LAST, payment_method NULLS LAST, invoice_total NULLS LAST) AS rn
-  FROM (
-    SELECT CASE WHEN length(invoice_id) > 50 THEN rtrim(invoice_id) ELSE invoice_id END AS invoice_id,
-           line, customer_id, product_id,
-           CASE WHEN length(size) > 10 THEN rtrim(size) ELSE size END AS size,
-           CASE WHEN length(color) > 50 THEN rtrim(color) ELSE color END AS color,
-           unit_price, quantity, transaction_time, discount, line_total, store_id, employee_id,
-           CASE WHEN length(sku) > 100 THEN rtrim(sku) ELSE sku END AS sku,
-           CASE WHEN length(transaction_type) > 50 THEN rtrim(transaction_type) ELSE transaction_type END
-             AS transaction_type,
-           CASE WHEN length(payment_method) > 50 THEN rtrim(payment_method) ELSE payment_method END
-             AS payment_method,
-           invoice_total, feed_file
-    FROM txn_feed
-  ) conformed
-  WHERE invoice_id IS NOT NULL AND line IS NOT NULL
-    AND length(rtrim(invoice_id)) <= 50
-    AND coalesce(length(rtrim(size)), 0) <= 10
-    AND coalesce(length(rtrim(color)), 0) <= 50
-    AND coalesce(length(rtrim(sku)), 0) <= 100
-    AND coalesce(length(rtrim(transaction_type)), 0) <= 50
-    AND coalesce(length(rtrim(payment_method)), 0) <= 50
-) ranked
-WHERE rn = 1
-  AND (customer_id IS NULL OR customer_id IN (SELECT customer_id FROM load_customers))
+SELECT invoice_id, line, customer_id, product_id, size, color, unit_price, quantity, transaction_time, discount, line_total, store_id, employee_id, sku, transaction_type, payment_method, invoice_total
+FROM transactions_survivors
+WHERE (customer_id IS NULL OR customer_id IN (SELECT customer_id FROM load_customers))
   AND (product_id IS NULL OR product_id IN (SELECT product_id FROM load_products))
   AND (store_id IS NULL OR store_id IN (SELECT store_id FROM load_stores))
   AND (employee_id IS NULL OR employee_id IN (SELECT employee_id FROM load_employees))
