@@ -18,7 +18,6 @@ The result is lazy; jobs in `tillstar.jobs.feed_load` write it.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -82,12 +81,49 @@ def reference_flags(rows: DataFrame, spec: TableSpec,
     return rows, F.filter(F.array(*reasons), lambda x: x.isNotNull())
 
 
-@dataclass
 class LoadPlan:
-    spec: TableSpec
-    conformed: DataFrame    # every feed row, conformed, with feed_file
-    survivors: DataFrame    # rows to store, with feed_file
-    rejected: DataFrame     # rejected feed rows with feed_file and reason
+    """The lazily built frames of one table's load.
+
+    Only what a caller asks for is built: the stored rows need the rule
+    filter, the deduplication and the reference joins; the rejected rows
+    (with reasons) are built only when quarantined or reported.
+    """
+
+    def __init__(self, feed: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]):
+        self.spec = spec
+        self._feed = feed
+        self._parents = parents
+
+    @cached_property
+    def _rows(self) -> DataFrame:
+        return conform(self._feed, self.spec).withColumn("_reasons", rule_reasons(self.spec))
+
+    @cached_property
+    def _checked(self) -> DataFrame:
+        passing = self._rows.where(F.size("_reasons") == 0).drop("_reasons")
+        survivors = first_per_key(passing, self.spec.key, [FEED_FILE] + self.spec.non_key_columns)
+        checked, ref_reasons = reference_flags(survivors, self.spec, self._parents)
+        return checked.withColumn("_reasons", ref_reasons)
+
+    @property
+    def conformed(self) -> DataFrame:
+        """Every feed row, conformed, with feed_file."""
+        return self._rows.drop("_reasons")
+
+    @cached_property
+    def survivors(self) -> DataFrame:
+        """Rows to store, with feed_file."""
+        return self._checked.where(F.size("_reasons") == 0).select(*self.spec.column_names, FEED_FILE)
+
+    @cached_property
+    def rejected(self) -> DataFrame:
+        """Rejected feed rows with feed_file and reason ('rule:column', ';'-separated)."""
+        keep_cols = self.spec.column_names + [FEED_FILE]
+        rule_rejects = self._rows.where(F.size("_reasons") > 0).select(*keep_cols, "_reasons")
+        ref_rejects = self._checked.where(F.size("_reasons") > 0).select(*keep_cols, "_reasons")
+        return (rule_rejects.unionByName(ref_rejects)
+                .withColumn("reason", F.array_join("_reasons", ";"))
+                .drop("_reasons"))
 
     @property
     def accepted(self) -> DataFrame:
@@ -101,25 +137,7 @@ def plan_load(feed: DataFrame, spec: TableSpec,
 
     `parents` maps each referenced table name to the rows it holds (or will hold).
     """
-    parents = parents or {}
-    rows = conform(feed, spec).withColumn("_reasons", rule_reasons(spec))
-    passing = rows.where(F.size("_reasons") == 0).drop("_reasons")
-    rule_rejects = rows.where(F.size("_reasons") > 0)
-
-    order = [FEED_FILE] + spec.non_key_columns
-    survivors = first_per_key(passing, spec.key, order)
-
-    checked, ref_reasons = reference_flags(survivors, spec, parents)
-    checked = checked.withColumn("_reasons", ref_reasons)
-    keep_cols = spec.column_names + [FEED_FILE]
-    good = checked.where(F.size("_reasons") == 0).select(*keep_cols)
-    ref_rejects = checked.where(F.size("_reasons") > 0).select(*keep_cols, "_reasons")
-
-    rejected = (rule_rejects.select(*keep_cols, "_reasons")
-                .unionByName(ref_rejects)
-                .withColumn("reason", F.array_join("_reasons", ";"))
-                .drop("_reasons"))
-    return LoadPlan(spec=spec, conformed=rows.drop("_reasons"), survivors=good, rejected=rejected)
+    return LoadPlan(feed, spec, parents or {})
 
 
 class OperationalModel:

@@ -153,26 +153,35 @@ def transform_for(target: str) -> Callable[[DataFrame], DataFrame]:
     return TRANSFORMS[target]
 
 
-def star_summary(fact_with_margin: DataFrame, dates: DataFrame, stores_dim: DataFrame,
+def star_summary(fact: DataFrame, dates: DataFrame, stores_dim: DataFrame,
                  products_dim: DataFrame) -> DataFrame:
     """Units, revenue, cost and profit by year, quarter, store country and product category.
 
-    Facts count only when their date, store and product all join. Facts are
-    first pre-aggregated on (date_id, store_id, product_id), so the joins to the
-    dimensions see one row per combination rather than one per sale line.
+    Facts count only when their date, store and product all join. Cost is
+    base_cost * quantity per line and profit is line_total - cost, as in
+    `fact_sales_margin`; since base_cost is one value per product, both sums
+    factor through per-(date, store, product) totals:
+    sum(cost) = base_cost * sum(quantity) and
+    sum(profit) = sum(line_total where quantity is known) - base_cost * sum(quantity where line_total is known).
+    So facts are aggregated first and only one row per (date, store, product)
+    meets the dimensions; no fact line is ever joined.
     """
-    pre = fact_with_margin.groupBy("date_id", "store_id", "product_id").agg(
+    q, t = F.col("quantity"), F.col("line_total")
+    both = q.isNotNull() & t.isNotNull()
+    pre = fact.groupBy("date_id", "store_id", "product_id").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum("quantity").alias("units"),
-        F.sum("line_total").alias("revenue"),
-        F.sum("cost_amount").alias("cost"),
-        F.sum("profit_amount").alias("profit"))
+        F.sum(q).alias("units"),
+        F.sum(t).alias("revenue"),
+        F.sum(F.when(both, t)).alias("_profit_total"),
+        F.sum(F.when(both, q)).alias("_profit_units"))
     j = (pre.join(dates.select("date_id", "year", "quarter"), "date_id")
          .join(stores_dim.select("store_id", "country"), "store_id")
-         .join(products_dim.select("product_id", "category"), "product_id"))
+         .join(products_dim.select("product_id", "category", "base_cost"), "product_id"))
+    cost = (F.col("base_cost") * F.col("units").cast("decimal(20,0)"))
+    profit = F.col("_profit_total") - F.col("base_cost") * F.col("_profit_units").cast("decimal(20,0)")
     return j.groupBy("year", "quarter", "country", "category").agg(
         F.sum("lines").cast("bigint").alias("lines"),
         F.sum("units").cast("bigint").alias("units"),
         F.sum("revenue").cast("decimal(22,2)").alias("revenue"),
-        F.sum("cost").cast("decimal(22,2)").alias("cost"),
-        F.sum("profit").cast("decimal(22,2)").alias("profit"))
+        F.sum(cost).cast("decimal(22,2)").alias("cost"),
+        F.sum(profit).cast("decimal(22,2)").alias("profit"))

@@ -48,7 +48,7 @@ def fact_sales_margin(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_star_summary(spark: SparkSession, root: str) -> DataFrame:
     m = RetailModel(spark, root)
-    return star.star_summary(m.fact_sales_margin, m.dim_date, m.dim_stores, m.dim_products)
+    return star.star_summary(m.fact_sales, m.dim_date, m.dim_stores, m.dim_products)
 
 
 def calendar_coverage_audit(spark: SparkSession, root: str) -> DataFrame:
