@@ -58,24 +58,31 @@ def rule_reasons(spec: TableSpec) -> Column:
     return F.expr(f"filter(array({', '.join(checks)}), r -> r IS NOT NULL)")
 
 
-def reference_flags(rows: DataFrame, spec: TableSpec,
-                    parents: Mapping[str, DataFrame]) -> tuple[DataFrame, Column]:
-    """Left-join each referenced parent's keys; return rows and an array of broken references.
-
-    Parent keys are unique (parents are keyed tables), so the join never
-    multiplies rows. Each parent contributes only its key column, so the join side is as narrow
-    as possible; the planner broadcasts it when its measured size allows and
-    otherwise shuffles, with adaptive skew handling splitting hot keys.
+def reference_flags(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame],
+                    values_from: DataFrame | None = None) -> tuple[DataFrame, Column]:
+    """Flag rows whose non-null reference is not a parent key; return rows and the reasons array.
+
+    References are resolved on distinct values, not on rows: each column's
+    distinct values (a partial aggregation, so a hot value such as the walk-in
+    customer is one row per map task) are anti-joined with the parent keys,
+    and only the missing values, normally a handful, are joined back to the
+    rows. That join's small side is broadcast when its measured size allows,
+    so the rows are not shuffled once per reference. `values_from` may give
+    a cheaper frame holding every value of `rows` (such as the feed before
+    deduplication, read for one column), so the distinct values do not
+    recompute `rows`.
     """
+    source = rows if values_from is None else values_from
     reasons = []
     for i, (column, parent_name) in enumerate(spec.references.items()):
         parent = parents[parent_name]
         pk = OPERATIONAL[parent_name].key[0]
-        flag = f"_has_parent_{i}"
-        keys = parent.select(F.col(pk).alias(column)).withColumn(flag, F.lit(True))
-        rows = rows.join(keys, on=column, how="left")
-        reasons.append(F.when(F.col(column).isNotNull() & F.col(flag).isNull(),
-                              F.lit(f"foreign_key:{column}")))
+        flag = f"_missing_parent_{i}"
+        values = source.where(F.col(column).isNotNull()).select(column).distinct()
+        missing = (values.join(parent.select(F.col(pk).alias(column)), column, "left_anti")
+                   .withColumn(flag, F.lit(True)))
+        rows = rows.join(missing, column, "left")
+        reasons.append(F.when(F.col(flag).isNotNull(), F.lit(f"foreign_key:{column}")))
     if not reasons:
         return rows, F.array().cast("array<string>")
     return rows, F.filter(F.array(*reasons), lambda x: x.isNotNull())
@@ -102,7 +109,8 @@ class LoadPlan:
     def _checked(self) -> DataFrame:
         passing = self._rows.where(F.size("_reasons") == 0).drop("_reasons")
         survivors = first_per_key(passing, self.spec.key, [FEED_FILE] + self.spec.non_key_columns)
-        checked, ref_reasons = reference_flags(survivors, self.spec, self._parents)
+        checked, ref_reasons = reference_flags(survivors, self.spec, self._parents,
+                                               values_from=self._feed)
         return checked.withColumn("_reasons", ref_reasons)
 
     @property

@@ -61,15 +61,18 @@ def feed_quality_by_file(feeds: Feeds) -> DataFrame:
     key_repeats = per_key_file.groupBy("feed_file").agg(F.sum("_rep").cast("bigint").alias("key_repeats"))
 
     # Row-level flags: null keys, over-long text, unknown references, late rows.
+    # Unknown references: distinct child values anti-joined with the parent feed's keys; only the
+    # missing values (the small side) are joined back to the rows.
     rows = txn
     ref_flags = []
     for i, (column, parent) in enumerate(spec.references.items()):
         pspec = OPERATIONAL[parent]
-        flag = f"_known_{i}"
-        pkeys = (feeds.table(pspec.feed).select(F.col(pspec.key[0]).alias(column))
-                 .where(F.col(column).isNotNull()).distinct().withColumn(flag, F.lit(True)))
-        rows = rows.join(pkeys, column, "left")
-        ref_flags.append(F.col(column).isNotNull() & F.col(flag).isNull())
+        flag = f"_unknown_{i}"
+        values = txn.where(F.col(column).isNotNull()).select(column).distinct()
+        pkeys = feeds.table(pspec.feed).select(F.col(pspec.key[0]).alias(column))
+        missing = values.join(pkeys, column, "left_anti").withColumn(flag, F.lit(True))
+        rows = rows.join(missing, column, "left")
+        ref_flags.append(F.col(flag).isNotNull())
     unknown = reduce(lambda a, b: a | b, ref_flags)
     long_any = reduce(lambda a, b: a | b, [too_long(c, n) for c, n in spec.lengths.items()])
     null_key = F.col("invoice_id").isNull() | F.col("line").isNull()
