@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.dedupe import first_per_key
+from tillstar.session import fits_broadcast
 from tillstar.sources.feeds import Feeds
 from tillstar.tables import FEED_FILE, LOAD_ORDER, OPERATIONAL, TableSpec
 
@@ -62,7 +63,9 @@ def reference_flags(rows: DataFrame, spec: TableSpec, parents: Mapping[str, Data
                     values_from: DataFrame | None = None) -> tuple[DataFrame, Column]:
     """Flag rows whose non-null reference is not a parent key; return rows and the reasons array.
 
-    References are resolved on distinct values, not on rows: each column's
+    A parent whose estimated size fits the broadcast threshold is joined
+    directly (its keys are broadcast). Otherwise references are resolved on
+    distinct values, not on rows: each column's
     distinct values (a partial aggregation, so a hot value such as the walk-in
     customer is one row per map task) are anti-joined with the parent keys,
     and only the missing values, normally a handful, are joined back to the
@@ -77,10 +80,18 @@ def reference_flags(rows: DataFrame, spec: TableSpec, parents: Mapping[str, Data
     for i, (column, parent_name) in enumerate(spec.references.items()):
         parent = parents[parent_name]
         pk = OPERATIONAL[parent_name].key[0]
+        keys = parent.select(F.col(pk).alias(column))
+        if fits_broadcast(keys):
+            # A parent whose estimated size fits the broadcast threshold is joined directly:
+            # the planner broadcasts its keys and the rows are not shuffled.
+            flag = f"_has_parent_{i}"
+            rows = rows.join(keys.withColumn(flag, F.lit(True)), column, "left")
+            reasons.append(F.when(F.col(column).isNotNull() & F.col(flag).isNull(),
+                                  F.lit(f"foreign_key:{column}")))
+            continue
         flag = f"_missing_parent_{i}"
         values = source.where(F.col(column).isNotNull()).select(column).distinct()
-        missing = (values.join(parent.select(F.col(pk).alias(column)), column, "left_anti")
-                   .withColumn(flag, F.lit(True)))
+        missing = values.join(keys, column, "left_anti").withColumn(flag, F.lit(True))
         rows = rows.join(missing, column, "left")
         reasons.append(F.when(F.col(flag).isNotNull(), F.lit(f"foreign_key:{column}")))
     if not reasons:
