@@ -207,3 +207,34 @@ def test_employee_history_opens_and_closes_versions(spark, scratch):
         (3, 1, "An", "Clerk", 11, d, None, True),
         (4, 3, "Chi", "Clerk", 11, d, None, True),
     ]
+
+
+def test_rerun_in_append_mode_fails_and_changes_nothing(spark, scratch):
+    from tillstar.jobs import lake_extract
+    from tillstar.plans.model import RetailModel
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    run = dt.date(2026, 1, 2)
+    lake_extract.extract_full(RetailModel(spark, root).operational(), scratch, run)
+    wh = warehouse_load.warehouse_store(spark, scratch)
+    wh.create_all()
+    first = {x.table_name: x.rows_total for x in warehouse_load.load_warehouse(spark, scratch, wh, run)}
+    with pytest.raises(warehouse_load.KeyClash):
+        warehouse_load.load_warehouse(spark, scratch, wh, run)
+    assert {t: wh.count(t) for t in first} == first
+    again = warehouse_load.load_warehouse(spark, scratch, wh, run, mode="skip_existing")
+    assert all(x.rows_added == 0 for x in again)
+
+
+def test_day_filter_reaches_the_parquet_scan(spark, scratch):
+    from tillstar.plans.model import RetailModel
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    path = os.path.join(scratch, "transactions")
+    RetailModel(spark, root).ops.transactions.write.parquet(path)
+    day = extract.extract_transactions_day(spark.read.parquet(path), dt.date(2024, 7, 1))
+    plan = day._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(transaction_time), GreaterThanOrEqual(transaction_time" in plan
+    cpath = os.path.join(scratch, "customers")
+    RetailModel(spark, root).ops.customers.write.parquet(cpath)
+    changed = extract.changed_rows(spark.read.parquet(cpath), dt.date(2024, 7, 1))
+    assert "EqualTo(update_date,2024-07-01)" in changed._jdf.queryExecution().executedPlan().toString()
+    assert "PythonUDF" not in RetailModel(spark, root).fact_sales._jdf.queryExecution().executedPlan().toString()
