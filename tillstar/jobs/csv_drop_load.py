@@ -10,15 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators.merge import insert_if_absent
-from tillstar.plans.csv_load import load_plan
+from tillstar.plans.csv_load import load_plan, table_records
+from tillstar.sources import csv_text
 from tillstar.sinks.store import path_exists
 from tillstar.tables import LOAD_ORDER, OPERATIONAL
 
 
 def load_drops(spark: SparkSession, files: DataFrame, root: str) -> DataFrame:
     """Load every drop folder in `files` (file_name, body); returns the per-folder summary, staged."""
-    summary, rows = load_plan(files)
     base = root.rstrip("/")
+    # Parse once: the file listing and the parsed records are written to the run's staging
+    # folder, and the checks, the summary and every table are computed from that copy.
+    listing = csv_text.drop_files(files)
+    listing.write.mode("overwrite").parquet(f"{base}/_staging/listing")
+    listing = spark.read.parquet(f"{base}/_staging/listing")
+    table_records(files, listing).write.mode("overwrite").parquet(f"{base}/_staging/records")
+    recs = spark.read.parquet(f"{base}/_staging/records")
+    summary, rows = load_plan(files, listing, recs)
     summary.write.mode("overwrite").parquet(f"{base}/_runs/summary")
     for table in LOAD_ORDER:
         spec = OPERATIONAL[table]
