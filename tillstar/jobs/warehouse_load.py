@@ -112,7 +112,3 @@ def append_day_facts(spark: SparkSession, lake_root: str, warehouse: TableStore,
     if raw is None:
         return 0
     return append_to_star(warehouse, "fact_sales", star.fact_sales(raw), mode="skip_existing")
-
-
-def fact_rows(warehouse: TableStore) -> DataFrame:
-    return warehouse.read("fact_sales").select(F.count(F.lit(1)).alias("n"))

@@ -26,9 +26,3 @@ def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str],
     by = ", ".join(f"`{c}` ASC NULLS LAST" for c in order)
     rank = F.expr(f"row_number() OVER (PARTITION BY {part} ORDER BY {by})")
     return df.withColumn(rank_col, rank).where(F.col(rank_col) == 1).drop(rank_col)
-
-
-def feed_order(df: DataFrame, key: Sequence[str], feed_file: str = "feed_file") -> list[str]:
-    """Survivor order of a feed: file name first, then every other column as listed."""
-    rest = [c for c in df.columns if c not in key and c != feed_file]
-    return [feed_file] + rest

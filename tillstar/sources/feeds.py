@@ -57,8 +57,3 @@ class Feeds:
     @cached_property
     def csv_drops(self) -> DataFrame:
         return self.table("csv_drops")
-
-    def for_table(self, table_name: str) -> DataFrame:
-        """The feed that loads an operational table."""
-        from tillstar.tables import OPERATIONAL
-        return self.table(OPERATIONAL[table_name].feed)

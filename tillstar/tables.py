@@ -127,18 +127,6 @@ OPERATIONAL = {t.name: t for t in (CUSTOMERS, STORES, EMPLOYEES, PRODUCTS, TRANS
 FEED_FILE = "feed_file"
 
 
-def feed_spec(name: str) -> TableSpec:
-    """The operational table loaded from a feed table name."""
-    for t in OPERATIONAL.values():
-        if t.feed == name:
-            return t
-    raise KeyError(name)
-
-
-# Raw-zone transactions: the sale time becomes second-precision text named date.
-RAW_TRANSACTIONS_COLUMNS = tuple(
-    ("date", "string") if c == "transaction_time" else (c, t) for c, t in TRANSACTIONS.columns)
-
 DIM_DATE = TableSpec(
     name="dim_date",
     columns=tuple(_parse(
