@@ -238,3 +238,11 @@ def test_day_filter_reaches_the_parquet_scan(spark, scratch):
     changed = extract.changed_rows(spark.read.parquet(cpath), dt.date(2024, 7, 1))
     assert "EqualTo(update_date,2024-07-01)" in changed._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in RetailModel(spark, root).fact_sales._jdf.queryExecution().executedPlan().toString()
+
+
+def test_calendar_table_is_replaced_whole(spark, scratch):
+    wh = warehouse_load.warehouse_store(spark, scratch)
+    assert warehouse_load.load_calendar(spark, wh) == 1826
+    assert warehouse_load.load_calendar(spark, wh, dt.date(2024, 1, 1), dt.date(2024, 1, 31)) == 31
+    wh.register_views()
+    assert spark.sql("SELECT min(full_date) AS d FROM dim_date").first().d == dt.date(2024, 1, 1)

@@ -121,3 +121,10 @@ def append_day_facts(spark: SparkSession, lake_root: str, warehouse: TableStore,
     day_key = day.year * 10000 + day.month * 100 + day.day
     return append_to_star(warehouse, "fact_sales", star.fact_sales(raw), mode="skip_existing",
                           stored_filter=F.col("date_id") == F.lit(day_key))
+
+
+def load_calendar(spark: SparkSession, warehouse: TableStore, start: dt.date = star.CALENDAR_START,
+                  end: dt.date = star.CALENDAR_END) -> int:
+    """Replace the calendar dimension with one row per day from start to end; returns its rows."""
+    warehouse.replace("dim_date", star.dim_date(spark, start, end))
+    return warehouse.count("dim_date")
