@@ -53,13 +53,11 @@ def append_to_star(warehouse: TableStore, table: str, rows: DataFrame, mode: str
     Modes: 'append' fails on a key clash before writing anything (the fact
     table has no declared key and is appended as is); 'skip_existing' leaves
     out stored business keys. The added count is an observed metric of the
-    write itself. `stored_filter`, a column predicate, limits the stored rows
-    the keys are compared with (it is pushed into the Parquet scan); use it
-    only when no matching key can lie outside it.
+    write itself. `stored_filter`, a column predicate (it may use partition
+    columns), limits the stored rows the keys are compared with; use it only
+    when no matching key can lie outside it.
     """
-    stored = warehouse.read(table)
-    if stored_filter is not None:
-        stored = stored.where(stored_filter)
+    stored = warehouse.read(table, where=stored_filter)
     bkey = list(STAR_BUSINESS_KEYS[table])
     if mode == "skip_existing":
         rows = insert_if_absent(rows, stored, bkey)
@@ -119,8 +117,9 @@ def append_day_facts(spark: SparkSession, lake_root: str, warehouse: TableStore,
     # A day's delta holds the transactions made that day, and a stored key never changes its row,
     # so only facts of the same date can clash: the comparison reads that date's rows only.
     day_key = day.year * 10000 + day.month * 100 + day.day
+    same_day = (F.col("sale_month") == F.lit(day_key // 100)) & (F.col("date_id") == F.lit(day_key))
     return append_to_star(warehouse, "fact_sales", star.fact_sales(raw), mode="skip_existing",
-                          stored_filter=F.col("date_id") == F.lit(day_key))
+                          stored_filter=same_day)
 
 
 def load_calendar(spark: SparkSession, warehouse: TableStore, start: dt.date = star.CALENDAR_START,

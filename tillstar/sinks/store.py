@@ -57,23 +57,41 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return path_exists(self.spark, self.path(name))
 
+    def _stored(self, df: DataFrame, spec: TableSpec) -> DataFrame:
+        """Declared columns plus the partition columns the layout derives from them."""
+        for col_name, expr in spec.partition_by:
+            df = df.withColumn(col_name, F.expr(expr))
+        return df
+
+    def _write(self, df: DataFrame, spec: TableSpec, mode: str) -> None:
+        writer = self._stored(df, spec).write.mode(mode)
+        if spec.partition_by:
+            writer = writer.partitionBy(*[c for c, _ in spec.partition_by])
+        writer.parquet(self.path(spec.name))
+
     def create(self, name: str) -> None:
         """Create the table empty, if it does not exist yet."""
         if not self.exists(name):
             spec = self.specs[name]
-            empty = self.spark.createDataFrame([], spec.struct())
-            empty.write.mode("overwrite").parquet(self.path(name))
+            self._write(self.spark.createDataFrame([], spec.struct()), spec, "overwrite")
 
     def create_all(self) -> None:
         for name in self.specs:
             self.create(name)
 
-    def read(self, name: str) -> DataFrame:
-        """The stored rows; an empty frame of the declared schema if the table is absent."""
+    def read(self, name: str, where=None) -> DataFrame:
+        """The stored rows; an empty frame of the declared schema if the table is absent.
+
+        `where` is a predicate that may also use the partition columns, so a
+        date- or month-bounded read skips whole partitions.
+        """
         spec = self.specs[name]
         if not self.exists(name):
             return self.spark.createDataFrame([], spec.struct())
-        return self.spark.read.schema(spec.struct()).parquet(self.path(name))
+        df = self.spark.read.schema(spec.stored_struct()).parquet(self.path(name))
+        if where is not None:
+            df = df.where(where)
+        return df.select(*spec.column_names)
 
     def count(self, name: str) -> int:
         return self.read(name).count()
@@ -86,13 +104,13 @@ class TableStore:
 
     def append(self, name: str, df: DataFrame) -> None:
         spec = self.specs[name]
-        conform_to(df, spec).write.mode("append").parquet(self.path(name))
+        self._write(conform_to(df, spec), spec, "append")
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace the whole table; `df` may read the table itself. Returns the staged rows."""
+        """Replace the whole table; `df` may read the table itself. Returns the stored rows."""
         spec = self.specs[name]
         staged = self.stage(conform_to(df, spec), f"{name}-replace")
-        staged.write.mode("overwrite").parquet(self.path(name))
+        self._write(staged, spec, "overwrite")
         return self.read(name)
 
     def register_views(self) -> None:

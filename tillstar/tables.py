@@ -33,6 +33,8 @@ class TableSpec:
     lengths: dict[str, int] = field(default_factory=dict)
     references: dict[str, str] = field(default_factory=dict)
     feed: str | None = None
+    # Stored layout: (partition column, SQL expression over the table's columns).
+    partition_by: tuple[tuple[str, str], ...] = ()
 
     @property
     def column_names(self) -> list[str]:
@@ -58,6 +60,11 @@ class TableSpec:
     def ddl(self) -> str:
         return ", ".join(f"{c} {t}" for c, t in self.columns)
 
+    def stored_struct(self) -> T.StructType:
+        """Columns as stored: the declared ones plus the partition columns (int)."""
+        extra = "".join(f", {name} int" for name, _ in self.partition_by)
+        return T.StructType.fromDDL(self.ddl() + extra)
+
 
 STORES = TableSpec(
     name="stores",
@@ -178,6 +185,8 @@ FACT_SALES = TableSpec(
         "profit_amount decimal(12,2), transaction_time timestamp_ntz, line_id int, date_id int, "
         "customer_id bigint, store_id bigint, product_id bigint, employee_id bigint")),
     key=(),
+    # Facts are stored by sale month (yyyymm), so date-bounded reads and daily appends prune files.
+    partition_by=(("sale_month", "CAST(date_id DIV 100 AS INT)"),),
 )
 
 STAR = {t.name: t for t in (DIM_DATE, DIM_STORES, DIM_PRODUCTS, DIM_CUSTOMERS, DIM_EMPLOYEES, FACT_SALES)}
