@@ -79,19 +79,21 @@ class TableStore:
         for name in self.specs:
             self.create(name)
 
-    def read(self, name: str, where=None) -> DataFrame:
+    def read(self, name: str, where=None, keep_layout: bool = False) -> DataFrame:
         """The stored rows; an empty frame of the declared schema if the table is absent.
 
         `where` is a predicate that may also use the partition columns, so a
-        date- or month-bounded read skips whole partitions.
+        date- or month-bounded read skips whole partitions. `keep_layout`
+        keeps the partition columns, for joins that prune partitions at run time.
         """
         spec = self.specs[name]
         if not self.exists(name):
-            return self.spark.createDataFrame([], spec.struct())
+            empty = self.spark.createDataFrame([], spec.stored_struct() if keep_layout else spec.struct())
+            return empty
         df = self.spark.read.schema(spec.stored_struct()).parquet(self.path(name))
         if where is not None:
             df = df.where(where)
-        return df.select(*spec.column_names)
+        return df if keep_layout else df.select(*spec.column_names)
 
     def count(self, name: str) -> int:
         return self.read(name).count()
