@@ -1,6 +1,7 @@
 """Sketch estimates against exact answers computed the long way, and the forecast against pandas."""
 
-import pandas as pd
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from tillstar.plans import estimates, reports
@@ -57,28 +58,28 @@ def test_frequent_skus_bounds(spark, sf001):
         assert abs(e - counts[sku]) <= 0.001 * n
 
 
-def test_forecast_matches_pandas(spark, odd):
-    m = RetailModel(spark, odd)
-    daily = reports.daily_store_sales(m.fact_sales).select("store_id", "sale_date", "revenue")
-    got = forecast_store_daily_revenue(daily).toPandas()
-    d = daily.toPandas()
-    d = d[d["store_id"].notna()]
-    d["sale_date"] = pd.to_datetime(d["sale_date"])
-    d["revenue"] = d["revenue"].astype(float)
-    rows = []
-    for store, g in d.groupby("store_id"):
-        last = g["sale_date"].max()
-        age = (last - g["sale_date"]).dt.days
-        recent = g[age < 56]
-        near = g[age < 28]["revenue"].sum() if (age < 28).any() else None
-        far = g[(age >= 28) & (age < 56)]["revenue"].sum() if ((age >= 28) & (age < 56)).any() else None
-        trend = 1.0 if (far is None or far <= 0 or near is None) else min(max(near / far, 0.5), 2.0)
-        for k in range(1, 29):
-            day = last + pd.Timedelta(days=k)
-            same = recent[recent["sale_date"].dt.dayofweek == day.dayofweek]["revenue"].sum() / 8
-            rows.append((store, day.date(), round(same * trend, 2)))
-    exp = pd.DataFrame(rows, columns=["store_id", "forecast_date", "expected"])
-    got = got[got["store_id"].notna()]
-    j = got.merge(exp, on=["store_id", "forecast_date"], how="outer")
-    assert len(j) == len(exp) == len(got)
-    assert ((j["forecast_revenue"] - j["expected"]).abs() <= 0.011).all()
+def test_forecast_by_hand(spark):
+    day = dt.date
+    daily = spark.createDataFrame(
+        [(1, day(2024, 1, 1), 80.0), (1, day(2024, 1, 8), 40.0), (None, day(2024, 1, 8), 7.0), (2, day(2024, 1, 2), 9.0)],
+        "store_id bigint, sale_date date, revenue double")
+    got = {(r.store_id, r.forecast_date): r.forecast_revenue for r in forecast_store_daily_revenue(daily, 7, half_life=1).collect()}
+    # Mondays of store 1: 40 this week and 80 the week before, which weighs half. Store 2 sold on one Tuesday.
+    assert got[1, day(2024, 1, 15)] == round((40 + 80 / 2) / 1.5, 2)
+    assert got[None, day(2024, 1, 15)] == 7.0
+    assert got[2, day(2024, 1, 9)] == 9.0 and got[2, day(2024, 1, 10)] == 0.0
+
+
+def test_forecast_of_held_back_weeks(spark, odd):
+    """Forecasts of the last four weeks are closer than the plain mean of all earlier days."""
+    daily = reports.daily_store_sales(RetailModel(spark, odd).fact_sales).select("store_id", "sale_date", "revenue").toPandas()
+    daily["revenue"] = daily["revenue"].astype(float)
+    chain = daily.groupby("sale_date")["revenue"].sum()
+    cut = chain.index.max() - dt.timedelta(days=28)
+    known = spark.createDataFrame([(1, d, v) for d, v in chain.items() if d <= cut], "store_id bigint, sale_date date, revenue double")
+    got = {r.forecast_date: r.forecast_revenue for r in forecast_store_daily_revenue(known).collect()}
+    assert len(got) == 28
+    days = [d for d in got if d > cut]
+    error = sum(abs(chain.get(d, 0.0) - got[d]) for d in days)
+    plain = chain[chain.index <= cut].sum() / ((cut - chain.index.min()).days + 1)
+    assert error <= 1.1 * sum(abs(chain.get(d, 0.0) - plain) for d in days)

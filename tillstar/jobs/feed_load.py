@@ -95,12 +95,17 @@ def load_tables(store: TableStore, feeds: Feeds, names: Sequence[str] = ()) -> l
 def load_all_or_nothing(store: TableStore, feeds: Feeds) -> DataFrame:
     """Validate all five feeds together; write every table only if nothing breaks a rule.
 
+    The new rows of all tables are written first and published together, so a stop leaves every table as it was.
     Returns the violations (table_name, rule, column_name, violations), staged;
     when it is empty all five tables have been loaded, otherwise none changed.
     """
     violations = store.stage(load_violations(OperationalModel(feeds)), "violations")
     if violations.limit(1).count() == 0:
-        load_tables(store, feeds)
+        folders = {}
+        for name, plan in OperationalModel(feeds).plans.items():
+            new_rows = insert_if_absent(plan.survivors, store.read(name), OPERATIONAL[name].key)
+            folders[name] = [*store.folders(name), store.write_version(name, new_rows.select(*OPERATIONAL[name].column_names))]
+        store.publish(folders)
     return violations
 
 

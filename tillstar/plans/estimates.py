@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillstar.plans.reports import category_labels, sale_lines
 
-HLL_LG_CONFIG_K = 14
+THETA_LG_ENTRIES = 13
 QUANTILE_ACCURACY = 10_000
 TOP_K_TRACKED = 10_000
 # Report SKUs whose estimate reaches this share of lines: halfway between the
@@ -32,7 +32,7 @@ TOP_SKU_CANDIDATES = 200
 def distinct_buyers_by_store_month(fact: DataFrame) -> DataFrame:
     s = sale_lines(fact).where(F.col("customer_id").isNotNull())
     return s.groupBy("store_id", F.year("sale_date").alias("year"), F.month("sale_date").alias("month")).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", HLL_LG_CONFIG_K)).cast("double")
+        F.theta_sketch_estimate(F.theta_sketch_agg("customer_id", THETA_LG_ENTRIES)).cast("double")
         .alias("buyers_estimate"),
         F.count(F.lit(1)).alias("lines"))
 

@@ -1,11 +1,10 @@
-"""Store revenue forecast: a seasonal-weekday mean over recent weeks.
+"""Store revenue forecast: a weekday mean over the whole history, recent weeks weighing most.
 
-For each store, the forecast for each of the next `horizon_days` days after
-its last sale day is the mean sale revenue of that weekday over the last
-`weeks` weeks (days without sales count as zero), scaled by the store's
-recent trend: the ratio of the last four weeks' revenue to the four before
-them, capped to [0.5, 2]. Everything is per-store aggregation and an
-`explode` of a date sequence per store; no series leaves the executors.
+All stores are forecast for the same days, those after the last sale day of the
+whole chain. A store's forecast for a day is the weighted mean of its
+revenue on that weekday since its first sale. Days without sales count as zero, and a week's
+weight halves every `half_life` weeks, so a closed store's forecast fades to zero.
+Sales without a store are forecast like one more store.
 """
 
 from __future__ import annotations
@@ -14,34 +13,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HORIZON_DAYS = 28
-HISTORY_WEEKS = 8
-TREND_WEEKS = 4
+HALF_LIFE_WEEKS = 8
 
 
 def forecast_store_daily_revenue(daily: DataFrame, horizon_days: int = HORIZON_DAYS,
-                                 weeks: int = HISTORY_WEEKS) -> DataFrame:
+                                 half_life: int = HALF_LIFE_WEEKS) -> DataFrame:
     """`daily` is (store_id, sale_date, revenue); returns one row per store and future day."""
-    last = daily.groupBy("store_id").agg(F.max("sale_date").alias("last_date"))
-    d = daily.join(last, "store_id")
-    age = F.datediff("last_date", "sale_date")   # 0 = the last sale day
-    recent = d.where(age < weeks * 7)
-    profile = recent.groupBy("store_id", F.dayofweek("sale_date").alias("day_of_week")).agg(
-        (F.sum("revenue") / F.lit(weeks)).alias("weekday_mean"))
-
-    trend_days = TREND_WEEKS * 7
-    trend = d.where(age < 2 * trend_days).groupBy("store_id").agg(
-        F.sum(F.when(F.datediff("last_date", "sale_date") < trend_days, F.col("revenue"))).alias("near"),
-        F.sum(F.when(F.datediff("last_date", "sale_date") >= trend_days, F.col("revenue"))).alias("far"))
-    ratio = F.when(F.col("far").isNull() | (F.col("far") <= 0) | F.col("near").isNull(), F.lit(1.0)).otherwise(
-        F.least(F.greatest((F.col("near") / F.col("far")).cast("double"), F.lit(0.5)), F.lit(2.0)))
-    trend = trend.select("store_id", ratio.alias("trend"))
-
-    future = last.select("store_id", "last_date", F.explode(
-        F.sequence(F.date_add("last_date", 1), F.date_add("last_date", horizon_days))).alias("forecast_date"))
-    future = future.withColumn("day_of_week", F.dayofweek("forecast_date"))
-    out = (future.join(profile, ["store_id", "day_of_week"], "left")
-           .join(trend, "store_id", "left"))
-    value = F.coalesce(F.col("weekday_mean").cast("double"), F.lit(0.0)) * F.coalesce("trend", F.lit(1.0))
-    return out.select("store_id", "forecast_date", "day_of_week",
-                      F.round(value, 2).alias("forecast_revenue"),
-                      F.col("last_date").alias("history_end"))
+    end = daily.agg(F.max("sale_date")).first()[0]
+    days = daily.groupBy("store_id").agg(F.min("sale_date").alias("first")).select(
+        "store_id", F.explode(F.sequence("first", F.lit(end))).alias("sale_date"))
+    weight = F.pow(F.lit(0.5), F.floor(F.datediff(F.lit(end), "sale_date") / 7) / half_life)
+    both = (daily.select("store_id", "sale_date", (F.coalesce("revenue", F.lit(0)).cast("double") * weight).alias("sold"), F.lit(0.0).alias("weight"))
+            .unionByName(days.select("store_id", "sale_date", F.lit(0.0).alias("sold"), weight.alias("weight"))))
+    profile = both.groupBy("store_id", F.dayofweek("sale_date").alias("day_of_week")).agg(
+        (F.sum("sold") / F.sum("weight")).alias("mean"))
+    ahead = F.sequence(F.date_add(F.lit(end), 1), F.date_add(F.lit(end), horizon_days))
+    return profile.select(
+        "store_id", F.explode(F.filter(ahead, lambda d: F.dayofweek(d) == F.col("day_of_week"))).alias("forecast_date"),
+        "day_of_week", F.round("mean", 2).alias("forecast_revenue"), F.lit(end).alias("history_end"))

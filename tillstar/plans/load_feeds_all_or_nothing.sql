@@ -1,4 +1,4 @@
--- uses: employees_survivors, transactions_survivors, load_stores, load_customers, load_products, load_employees
+-- uses: employees_survivors, transactions_survivors, stores_survivors, customers_survivors, products_survivors
 -- Rule violations over all five feeds: row rules on every feed row, references on key survivors.
 SELECT * FROM (
 SELECT 'stores' AS table_name, 'not_null' AS rule, 'store_id' AS column_name, count(*) FILTER (WHERE store_id IS NULL) AS violations FROM store_feed
@@ -65,13 +65,13 @@ SELECT 'transactions', 'too_long', 'transaction_type', count(*) FILTER (WHERE le
 UNION ALL
 SELECT 'transactions', 'too_long', 'payment_method', count(*) FILTER (WHERE length(rtrim(payment_method)) > 50) FROM txn_feed
 UNION ALL
-SELECT 'employees', 'foreign_key', 'store_id', count(*) FILTER (WHERE store_id IS NOT NULL AND store_id NOT IN (SELECT store_id FROM load_stores)) FROM employees_survivors
+SELECT 'employees', 'foreign_key', 'store_id', count(*) FILTER (WHERE store_id IS NOT NULL AND store_id NOT IN (SELECT store_id FROM stores_survivors)) FROM employees_survivors
 UNION ALL
-SELECT 'transactions', 'foreign_key', 'customer_id', count(*) FILTER (WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM load_customers)) FROM transactions_survivors
+SELECT 'transactions', 'foreign_key', 'customer_id', count(*) FILTER (WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM customers_survivors)) FROM transactions_survivors
 UNION ALL
-SELECT 'transactions', 'foreign_key', 'product_id', count(*) FILTER (WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM load_products)) FROM transactions_survivors
+SELECT 'transactions', 'foreign_key', 'product_id', count(*) FILTER (WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM products_survivors)) FROM transactions_survivors
 UNION ALL
-SELECT 'transactions', 'foreign_key', 'store_id', count(*) FILTER (WHERE store_id IS NOT NULL AND store_id NOT IN (SELECT store_id FROM load_stores)) FROM transactions_survivors
+SELECT 'transactions', 'foreign_key', 'store_id', count(*) FILTER (WHERE store_id IS NOT NULL AND store_id NOT IN (SELECT store_id FROM stores_survivors)) FROM transactions_survivors
 UNION ALL
-SELECT 'transactions', 'foreign_key', 'employee_id', count(*) FILTER (WHERE employee_id IS NOT NULL AND employee_id NOT IN (SELECT employee_id FROM load_employees)) FROM transactions_survivors
+SELECT 'transactions', 'foreign_key', 'employee_id', count(*) FILTER (WHERE employee_id IS NOT NULL AND employee_id NOT IN (SELECT employee_id FROM employees_survivors)) FROM transactions_survivors
 ) v WHERE violations > 0

@@ -117,10 +117,14 @@ class LoadPlan:
         return conform(self._feed, self.spec).withColumn("_reasons", rule_reasons(self.spec))
 
     @cached_property
-    def _checked(self) -> DataFrame:
+    def key_survivors(self) -> DataFrame:
+        """One row per key of those that pass the row rules, before any reference check."""
         passing = self._rows.where(F.size("_reasons") == 0).drop("_reasons")
-        survivors = first_per_key(passing, self.spec.key, [FEED_FILE] + self.spec.non_key_columns)
-        checked, ref_reasons = reference_flags(survivors, self.spec, self._parents,
+        return first_per_key(passing, self.spec.key, [FEED_FILE] + self.spec.non_key_columns)
+
+    @cached_property
+    def _checked(self) -> DataFrame:
+        checked, ref_reasons = reference_flags(self.key_survivors, self.spec, self._parents,
                                                values_from=self._feed)
         return checked.withColumn("_reasons", ref_reasons)
 
@@ -166,10 +170,10 @@ class OperationalModel:
         self.feeds = feeds
 
     def plan(self, table_name: str) -> LoadPlan:
-        return self._plans[table_name]
+        return self.plans[table_name]
 
     @cached_property
-    def _plans(self) -> dict[str, LoadPlan]:
+    def plans(self) -> dict[str, LoadPlan]:
         plans: dict[str, LoadPlan] = {}
         for name in LOAD_ORDER:
             spec = OPERATIONAL[name]

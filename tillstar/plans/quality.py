@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.columns import file_date, too_long
 from tillstar.operators import checks
-from tillstar.plans.operational import OperationalModel
+from tillstar.plans.operational import OperationalModel, plan_load
 from tillstar.sources.feeds import Feeds
 from tillstar.tables import LOAD_ORDER, OPERATIONAL, STORES, EMPLOYEES, CUSTOMERS, PRODUCTS, TRANSACTIONS
 
@@ -110,9 +110,11 @@ def load_violations(ops: OperationalModel) -> DataFrame:
     Row rules count every feed row; reference rules count key survivors whose
     reference is missing from the parent's surviving keys.
     """
-    frames = []
+    frames, survivors = [], {}
     for name in LOAD_ORDER:
-        plan = ops.plan(name)
+        spec = OPERATIONAL[name]
+        plan = plan_load(ops.feeds.table(spec.feed), spec, survivors)
+        survivors[name] = plan.key_survivors
         r = plan.rejected.select(F.explode(F.split("reason", ";")).alias("_r"))
         r = r.select(F.lit(name).alias("table_name"),
                      F.split("_r", ":").getItem(0).alias("rule"),

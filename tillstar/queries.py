@@ -18,8 +18,9 @@ from tillstar.plans.model import RetailModel
 from tillstar.plans.operational import dedupe_feed
 from tillstar.session import run_folder
 from tillstar.sinks import lake
+from tillstar.sinks.store import TableStore
 from tillstar.sources.feeds import Feeds
-from tillstar.tables import TRANSACTIONS
+from tillstar.tables import STAR, TRANSACTIONS
 
 # The extract day the daily queries report on.
 EXTRACT_DAY = dt.date(2024, 7, 1)
@@ -203,6 +204,15 @@ def load_transactions(spark: SparkSession, root: str) -> DataFrame:
     return _load_through(spark, root, "transactions")
 
 
+def dim_date(spark: SparkSession, root: str) -> DataFrame:
+    """The calendar, from the default bounds or the first and last sale date, whichever lies further out."""
+    times = Feeds(spark, root).txn_feed.select(F.to_date("transaction_time").alias("d"))
+    first, last = times.agg(F.min("d"), F.max("d")).first()
+    start, end = min(star.CALENDAR_START, first or star.CALENDAR_START), max(star.CALENDAR_END, last or star.CALENDAR_END)
+    warehouse = TableStore(spark, run_folder(spark, "calendar"), STAR)
+    return warehouse.replace("dim_date", star.dim_date(spark, start, end))
+
+
 def load_feeds_all_or_nothing(spark: SparkSession, root: str) -> DataFrame:
     store = feed_load.operational_store(spark, run_folder(spark, "load-all"))
     return feed_load.load_all_or_nothing(store, Feeds(spark, root))

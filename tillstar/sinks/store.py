@@ -1,13 +1,15 @@
 """Parquet table folders under one root: the operational store and the warehouse.
 
-A table is a folder of Parquet files written with its declared schema, so
-every part file agrees on types. Appends add files; rewrites go through a
-staged copy first, so a plan never overwrites the files it is reading and a
-lost executor only repeats its own task.
+A table is one or more folders of Parquet files written with its declared
+schema, so every part file agrees on types. Appends add files. A replaced table
+is written whole to a new folder; a small file that lists the folders of
+the changed tables then publishes it. That file appears in one step, so a stop at any
+point leaves the old or the new state, for one table or for several together.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,11 +53,42 @@ class TableStore:
         self.root = root.rstrip("/")
         self.specs = specs
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def _file_system(self):
+        jvm = self.spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_published")
+        return jvm, folder, folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _published(self) -> tuple[int, dict[str, list[str]]]:
+        """Number of the last published state, and the folders of each table that was ever replaced."""
+        jvm, folder, fs = self._file_system()
+        names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+        last = max((n for n in names if n.endswith(".json")), default=None)
+        if last is None:
+            return 0, {}
+        stream = fs.open(jvm.org.apache.hadoop.fs.Path(folder, last))
+        try:
+            return int(last.split(".")[0]), json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def publish(self, folders: dict[str, list[str]]) -> None:
+        """Make `folders`, relative to the root, the contents of the named tables, all in one step."""
+        number, current = self._published()
+        jvm, folder, fs = self._file_system()
+        fs.mkdirs(folder)
+        draft = jvm.org.apache.hadoop.fs.Path(folder, f"{uuid.uuid4().hex}.draft")
+        stream = fs.create(draft)
+        stream.write(bytearray(json.dumps(current | folders).encode()))
+        stream.close()
+        if not fs.rename(draft, jvm.org.apache.hadoop.fs.Path(folder, f"{number + 1:012d}.json")):
+            raise RuntimeError(f"another run published state {number + 1} of {self.root} first")
+
+    def folders(self, name: str) -> list[str]:
+        """The table's folders, relative to the root; none before it is created."""
+        return self._published()[1].get(name) or ([name] if path_exists(self.spark, f"{self.root}/{name}") else [])
 
     def exists(self, name: str) -> bool:
-        return path_exists(self.spark, self.path(name))
+        return bool(self.folders(name))
 
     def _stored(self, df: DataFrame, spec: TableSpec) -> DataFrame:
         """Declared columns plus the partition columns the layout derives from them."""
@@ -63,17 +96,17 @@ class TableStore:
             df = df.withColumn(col_name, F.expr(expr))
         return df
 
-    def _write(self, df: DataFrame, spec: TableSpec, mode: str) -> None:
+    def _write(self, df: DataFrame, spec: TableSpec, mode: str, folder: str) -> None:
         writer = self._stored(df, spec).write.mode(mode)
         if spec.partition_by:
             writer = writer.partitionBy(*[c for c, _ in spec.partition_by])
-        writer.parquet(self.path(spec.name))
+        writer.parquet(f"{self.root}/{folder}")
 
     def create(self, name: str) -> None:
         """Create the table empty, if it does not exist yet."""
         if not self.exists(name):
             spec = self.specs[name]
-            self._write(self.spark.createDataFrame([], spec.struct()), spec, "overwrite")
+            self._write(self.spark.createDataFrame([], spec.struct()), spec, "append", name)
 
     def create_all(self) -> None:
         for name in self.specs:
@@ -87,10 +120,11 @@ class TableStore:
         keeps the partition columns, for joins that prune partitions at run time.
         """
         spec = self.specs[name]
-        if not self.exists(name):
+        folders = self.folders(name)
+        if not folders:
             empty = self.spark.createDataFrame([], spec.stored_struct() if keep_layout else spec.struct())
             return empty
-        df = self.spark.read.schema(spec.stored_struct()).parquet(self.path(name))
+        df = self.spark.read.schema(spec.stored_struct()).parquet(*[f"{self.root}/{f}" for f in folders])
         if where is not None:
             df = df.where(where)
         return df if keep_layout else df.select(*spec.column_names)
@@ -106,13 +140,17 @@ class TableStore:
 
     def append(self, name: str, df: DataFrame) -> None:
         spec = self.specs[name]
-        self._write(conform_to(df, spec), spec, "append")
+        self._write(conform_to(df, spec), spec, "append", (self.folders(name) or [name])[-1])
+
+    def write_version(self, name: str, df: DataFrame) -> str:
+        """Write rows for the table to a new folder, which readers see once it is published."""
+        folder = f"_versions/{name}-{uuid.uuid4().hex[:12]}"
+        self._write(conform_to(df, self.specs[name]), self.specs[name], "errorifexists", folder)
+        return folder
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Replace the whole table; `df` may read the table itself. Returns the stored rows."""
-        spec = self.specs[name]
-        staged = self.stage(conform_to(df, spec), f"{name}-replace")
-        self._write(staged, spec, "overwrite")
+        self.publish({name: [self.write_version(name, df)]})
         return self.read(name)
 
     def register_views(self) -> None:
