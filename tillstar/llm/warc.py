@@ -157,8 +157,11 @@ def read_archives(index: DataFrame) -> DataFrame:
                 kinds = (pa.int64(), pa.string(), pa.binary(), pa.int64(), pa.string(), pa.string(), pa.int64())
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names=[f.split()[0] for f in schema.split(", ")])
 
-    stretch = F.floor(F.col("offset") / (4 * READ_BYTES))
-    places = index.select("archive", "offset", "length").repartition("archive", stretch).sortWithinPartitions("archive", "offset")
+    # The index is small, what it stands for isn't: tasks follow the archives' bytes.
+    total = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, total // ARCHIVE_BYTES)
+    stretch = F.floor(F.col("offset") / READ_BYTES)
+    places = index.select("archive", "offset", "length").repartition(tasks, "archive", stretch).sortWithinPartitions("archive", "offset")
     return places.mapInArrow(read, schema)
 
 
