@@ -4,9 +4,8 @@ Each estimate is an aggregate whose partial state is merged after the
 shuffle, so hot stores or products are summarised map-side and no group's
 raw values are ever gathered in one place.
 
-- Distinct buyers: HyperLogLog (`hll_sketch_agg`, lgConfigK 14: about 0.8%
-  standard error, and exact counts while a sketch is still in its small
-  list/set modes, which covers groups of a hundred or so values).
+- Distinct buyers: Theta sketches (`theta_sketch_agg`), exact up to their size of 8,192 buyers
+  and within a few percent beyond it.
 - Quantiles: `percentile_approx` with accuracy 10,000, a rank error of at
   most 1/10,000 of the group's size.
 - Frequent SKUs: a frequent-items sketch (`approx_top_k`) tracking 10,000
