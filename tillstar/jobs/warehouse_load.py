@@ -73,7 +73,7 @@ def append_to_star(warehouse: TableStore, table: str, rows: DataFrame, mode: str
         if sample:
             raise KeyClash(f"{table}: key violations, nothing appended, e.g. {sample}")
     added = Observation(f"added_{table}")
-    warehouse.append(table, rows.observe(added, F.count(F.lit(1)).alias("n")))
+    warehouse.append(table, warehouse.arranged(table, rows).observe(added, F.count(F.lit(1)).alias("n")))
     return int(added.get["n"])
 
 

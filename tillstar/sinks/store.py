@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,13 +26,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def conform_to(df: DataFrame, spec: TableSpec, allow_missing: bool = True) -> DataFrame:
+def conform_to(df: DataFrame, spec: TableSpec, allow_missing: bool = True, notes: Sequence[str] = ()) -> DataFrame:
     """Bind by column name and cast to the declared types.
 
     A declared column the frame lacks becomes null; a column the table does
-    not declare is an error.
+    not declare is an error, unless it is one of `notes`.
     """
-    unknown = [c for c in df.columns if c not in spec.column_names]
+    unknown = [c for c in df.columns if c not in spec.column_names and c not in notes]
     if unknown:
         raise ValueError(f"{spec.name} has no column(s) {unknown}")
     cols = []
@@ -42,7 +43,7 @@ def conform_to(df: DataFrame, spec: TableSpec, allow_missing: bool = True) -> Da
             cols.append(F.lit(None).cast(typ).alias(name))
         else:
             raise ValueError(f"{spec.name}.{name} is missing")
-    return df.select(*cols)
+    return df.select(*cols, *notes)
 
 
 class TableStore:
@@ -96,6 +97,11 @@ class TableStore:
             df = df.withColumn(col_name, F.expr(expr))
         return df
 
+    def arranged(self, name: str, df: DataFrame) -> DataFrame:
+        """`df` with the rows of each stored partition in few tasks, so that a write makes few files of a good size."""
+        layout = [c for c, _ in self.specs[name].partition_by]
+        return self._stored(df, self.specs[name]).hint("rebalance", *layout).drop(*layout) if layout else df
+
     def _write(self, df: DataFrame, spec: TableSpec, mode: str, folder: str) -> None:
         writer = self._stored(df, spec).write.mode(mode)
         if spec.partition_by:
@@ -132,20 +138,23 @@ class TableStore:
     def count(self, name: str) -> int:
         return self.read(name).count()
 
-    def stage(self, df: DataFrame, label: str) -> DataFrame:
-        """Write `df` once to a staging folder and read it back (cuts lineage)."""
+    def stage(self, df: DataFrame, label: str, layout: Sequence[str] = ()) -> DataFrame:
+        """Write `df` once to a staging folder, by the columns of `layout` if given, and read it back (cuts lineage)."""
         path = f"{self.root}/_staging/{label}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        df.write.partitionBy(*layout).parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def append(self, name: str, df: DataFrame) -> None:
         spec = self.specs[name]
         self._write(conform_to(df, spec), spec, "append", (self.folders(name) or [name])[-1])
 
-    def write_version(self, name: str, df: DataFrame) -> str:
-        """Write rows for the table to a new folder, which readers see once it is published."""
+    def write_version(self, name: str, df: DataFrame, notes: Sequence[str] = ()) -> str:
+        """Write rows for the table to a new folder, which readers see once it is published.
+
+        `notes` names further columns of `df` to store with the rows; the table doesn't show them.
+        """
         folder = f"_versions/{name}-{uuid.uuid4().hex[:12]}"
-        self._write(conform_to(df, self.specs[name]), self.specs[name], "errorifexists", folder)
+        self._write(conform_to(df, self.specs[name], notes=notes), self.specs[name], "errorifexists", folder)
         return folder
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
