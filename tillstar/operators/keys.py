@@ -28,6 +28,33 @@ def _range_bounds(df: DataFrame, column: str, n_ranges: int) -> list:
     return sorted(set(bounds))
 
 
+def _range_of(column: str, bounds: list):
+    """Number of the range, between ascending bounds, that a value lies in; nulls sort last."""
+    if not bounds:
+        return F.lit(0)
+    number = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < F.col(column)))
+    return F.when(F.col(column).isNull(), F.lit(len(bounds))).otherwise(number).cast("int")
+
+
+def values_at_ranks(df: DataFrame, column: str, ranks: Sequence[int]) -> list:
+    """The exact values of `column` (no nulls) at the given ranks, 1 being the smallest, without a global sort.
+
+    Equal values are counted first, so a value that most rows share is one row of the sort.
+    """
+    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
+    bounds = _range_bounds(df, column, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ranged = counts.withColumn("_range", _range_of(column, bounds))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_range").agg(F.sum("_rows").alias("_size")).select(
+        "_range", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy("_range").orderBy(column).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    upto = ranged.withColumn("_upto", F.sum("_rows").over(inside)).join(F.broadcast(offsets), "_range")
+    last = F.col("_offset") + F.col("_upto")
+    hits = F.filter(F.array(*[F.lit(r) for r in ranks]), lambda r: (r <= last) & (r > last - F.col("_rows")))
+    found = {r["rank"]: r["value"] for r in upto.select(F.col(column).alias("value"), F.explode(hits).alias("rank")).collect()}
+    return [found[r] for r in ranks]
+
+
 def assign_sequential_keys(df: DataFrame, order: Sequence[str], key_name: str,
                            start_after: int = 0, n_ranges: int | None = None) -> DataFrame:
     """Add `key_name` = start_after + 1, 2, 3 ... in `order` (asc, nulls last), with no gaps.
@@ -40,14 +67,7 @@ def assign_sequential_keys(df: DataFrame, order: Sequence[str], key_name: str,
     if n_ranges is None:
         n_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     bounds = _range_bounds(df, first, n_ranges)
-    if bounds:
-        bounds_col = F.array(*[F.lit(b) for b in bounds])
-        rng = F.size(F.filter(bounds_col, lambda b: b < F.col(first)))
-        # Nulls sort last, so they go to the last range.
-        rng = F.when(F.col(first).isNull(), F.lit(len(bounds))).otherwise(rng)
-    else:
-        rng = F.lit(0)
-    ranged = df.withColumn("_range", rng.cast("int"))
+    ranged = df.withColumn("_range", _range_of(first, bounds))
 
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(

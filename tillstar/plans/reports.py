@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.columns import norm_key, sale_kind
 from tillstar.functions.text import merged_label
+from tillstar.operators.keys import values_at_ranks
 
 MONEY = "decimal(22,2)"
 
@@ -243,3 +244,45 @@ def late_arrival_days(txn_feed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("late_files"))
     last = rows.groupBy("sale_date").agg(F.max("arrival").alias("last_arrival"))
     return g.join(last, "sale_date").select("sale_date", "late_rows", "late_files", "last_arrival")
+
+
+def products_bought_together(fact: DataFrame) -> DataFrame:
+    """Pairs of products that share baskets (invoices), and how much more often than chance (lift)."""
+    items = sale_lines(fact, with_time=False).where(F.col("product_id").isNotNull()).select("invoice_id", "product_id").distinct()
+    pairs = (items.select("invoice_id", F.col("product_id").alias("product_a"))
+             .join(items.select("invoice_id", F.col("product_id").alias("product_b")), "invoice_id")
+             .where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("baskets")))
+    alone = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("baskets"))
+    total = items.select(F.count_distinct("invoice_id")).scalar()
+    return (pairs.join(alone.select(F.col("product_id").alias("product_a"), F.col("baskets").alias("baskets_a")), "product_a")
+            .join(alone.select(F.col("product_id").alias("product_b"), F.col("baskets").alias("baskets_b")), "product_b")
+            .select("product_a", "product_b", "baskets", "baskets_a", "baskets_b",
+                    (F.col("baskets").cast("double") * total / (F.col("baskets_a").cast("double") * F.col("baskets_b"))).alias("lift")))
+
+
+def customer_purchases(fact: DataFrame) -> DataFrame:
+    """customer_id, last_sale, invoices and spend of every customer with dated sales."""
+    s = sale_lines(fact).where(F.col("customer_id").isNotNull())
+    return s.groupBy("customer_id").agg(
+        F.max("sale_date").alias("last_sale"), F.count_distinct("invoice_id").alias("invoices"),
+        F.coalesce(F.sum("line_total"), F.lit(0)).cast(MONEY).alias("spend"))
+
+
+def customer_rfm_scores(customers: DataFrame) -> DataFrame:
+    """Scores from 1 to 5 for recency, frequency and spend: one more for each fifth of all customers that does worse.
+
+    `customers` comes from `customer_purchases`; it is read several times, so give a stored copy.
+    With n customers, at least k fifths do worse exactly when the value at rank ceil(k * n / 5), from
+    the worst, is worse; so four values for each score suffice, and customers with equal values score alike.
+    """
+    n, latest = customers.agg(F.count(F.lit(1)), F.max("last_sale")).first()
+    ranks = sorted({(k * n + 4) // 5 for k in range(1, 5)}) if n else []
+
+    def score(column: str):
+        cuts = dict(zip(ranks, values_at_ranks(customers, column, ranks))) if n else {}
+        steps = [F.when(F.col(column) > F.lit(cuts[(k * n + 4) // 5]), 1).otherwise(0) for k in range(1, 5) if n]
+        return sum(steps, F.lit(1)).cast("int")
+
+    return customers.select(
+        "customer_id", F.date_diff(F.lit(latest).cast("date"), F.col("last_sale")).alias("recency_days"), "invoices", "spend",
+        score("last_sale").alias("recency_score"), score("invoices").alias("frequency_score"), score("spend").alias("spend_score"))

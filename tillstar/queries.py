@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.jobs import dimension_changes, feed_load, lake_extract, warehouse_load
+from tillstar.functions.columns import file_date
+from tillstar.jobs import dimension_changes, feed_load, lake_extract, late_sales, named_tables, warehouse_load
 from tillstar.plans import extract, quality, reports, star
 from tillstar.plans.model import RetailModel
 from tillstar.plans.operational import dedupe_feed
@@ -142,6 +143,16 @@ def store_yoy_growth(spark: SparkSession, root: str) -> DataFrame:
     return reports.store_yoy_growth(reports.daily_store_sales(RetailModel(spark, root).fact_sales))
 
 
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    facts = feed_load.operational_store(spark, run_folder(spark, "baskets")).stage(RetailModel(spark, root).fact_sales, "facts")
+    return reports.products_bought_together(facts)
+
+
+def customer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    customers = reports.customer_purchases(RetailModel(spark, root).fact_sales)
+    return reports.customer_rfm_scores(feed_load.operational_store(spark, run_folder(spark, "rfm")).stage(customers, "customers"))
+
+
 def transform_by_target(spark: SparkSession, root: str) -> DataFrame:
     """One row per known target: its output columns and row count."""
     m = RetailModel(spark, root)
@@ -440,3 +451,25 @@ def forecast_store_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     from tillstar.plans.forecast import forecast_store_daily_revenue as forecast
     daily = reports.daily_store_sales(RetailModel(spark, root).fact_sales)
     return forecast(daily.select("store_id", "sale_date", "revenue"))
+
+
+def backfill_late_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Load the sales of each year of arrival in turn, and the last one twice."""
+    base = run_folder(spark, "late-sales")
+    store, warehouse = feed_load.operational_store(spark, base), warehouse_load.warehouse_store(spark, base)
+    store.create("transactions")
+    warehouse.create("fact_sales")
+    rows = RetailModel(spark, root).ops.plan("transactions").survivors.where("transaction_time IS NOT NULL")
+    arrivals = store.stage(rows.withColumn("arrival", file_date()), "arrivals")
+    years = sorted(y for (y,) in arrivals.select(F.year("arrival")).distinct().collect())
+    for year in years + years[-1:]:
+        late_sales.load_arrivals(store, warehouse, base, arrivals.where(F.year("arrival") == year))
+    return late_sales.arrivals_by_sale_date(warehouse.read("fact_sales"), arrivals)
+
+
+def reopen_warehouse_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Fill all tables, then find them by name in a session that is given only their location."""
+    location = run_folder(spark, "lasting")
+    named_tables.fill_tables(spark, Feeds(spark, root), location)
+    later = spark.newSession()
+    return named_tables.describe_tables(later, named_tables.open_tables(later, location))
