@@ -47,22 +47,23 @@ def load_table(store: TableStore, feed: DataFrame, table_name: str,
     """Load one feed into its keyed table; references are checked against `parents`,
     by default the parent tables as stored.
 
-    Two writes: the new rows are appended straight to the table (the anti join
-    against the stored keys is planned before any file is added), and the
-    rejected rows replace the table's quarantine. Row counts come from
-    observed metrics of those writes, not from extra passes.
+    The feed is checked and deduplicated once, into a staged copy split by outcome.
+    From there the new rows are appended to the table (the anti join against
+    the stored keys is planned before any file is added), and the rejected
+    rows replace the table's quarantine. Row counts come from observed
+    metrics of those writes, not from extra passes.
     """
     spec = OPERATIONAL[table_name]
     if parents is None:
         parents = {p: store.read(p) for p in spec.references.values()}
-    plan = plan_load(feed, spec, parents)
-    new_rows = insert_if_absent(plan.survivors, store.read(table_name), spec.key)
+    outcomes = store.stage(plan_load(feed, spec, parents).outcomes, f"checked-{table_name}", ["is_rejected"])
+    new_rows = insert_if_absent(outcomes.where("NOT is_rejected"), store.read(table_name), spec.key)
 
     inserted = Observation(f"inserted_{table_name}")
     new_rows = new_rows.observe(inserted, F.count(F.lit(1)).alias("n"))
     store.append(table_name, new_rows.select(*spec.column_names))
     rejected = Observation(f"rejected_{table_name}")
-    (plan.rejected.observe(rejected, F.count(F.lit(1)).alias("n"))
+    (outcomes.where("is_rejected").drop("is_rejected").observe(rejected, F.count(F.lit(1)).alias("n"))
      .write.mode("overwrite").parquet(f"{store.root}/_quarantine/{table_name}"))
     return LoadReport(table_name=table_name, rows_inserted=int(inserted.get["n"]),
                       rows_rejected=int(rejected.get["n"]), store=store)

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.dedupe import first_per_key
-from tillstar.session import fits_broadcast
+from tillstar.session import fits_broadcast, settled
 from tillstar.sources.feeds import Feeds
 from tillstar.tables import FEED_FILE, LOAD_ORDER, OPERATIONAL, TableSpec
 
@@ -69,8 +69,8 @@ def reference_flags(rows: DataFrame, spec: TableSpec, parents: Mapping[str, Data
     distinct values (a partial aggregation, so a hot value such as the walk-in
     customer is one row per map task) are anti-joined with the parent keys,
     and only the missing values, normally a handful, are joined back to the
-    rows. That join's small side is broadcast when its measured size allows,
-    so the rows are not shuffled once per reference. `values_from` may give
+    rows. They are written first, so the planner knows their true size and
+    broadcasts them without shuffling the rows. `values_from` may give
     a cheaper frame holding every value of `rows` (such as the feed before
     deduplication, read for one column), so the distinct values do not
     recompute `rows`.
@@ -91,8 +91,8 @@ def reference_flags(rows: DataFrame, spec: TableSpec, parents: Mapping[str, Data
             continue
         flag = f"_missing_parent_{i}"
         values = source.where(F.col(column).isNotNull()).select(column).distinct()
-        missing = values.join(keys, column, "left_anti").withColumn(flag, F.lit(True))
-        rows = rows.join(missing, column, "left")
+        missing = settled(values.join(keys, column, "left_anti"), f"missing-{column}")
+        rows = rows.join(missing.withColumn(flag, F.lit(True)), column, "left")
         reasons.append(F.when(F.col(flag).isNotNull(), F.lit(f"foreign_key:{column}")))
     if not reasons:
         return rows, F.array().cast("array<string>")
@@ -103,8 +103,8 @@ class LoadPlan:
     """The lazily built frames of one table's load.
 
     Only what a caller asks for is built: the stored rows need the rule
-    filter, the deduplication and the reference joins; the rejected rows
-    (with reasons) are built only when quarantined or reported.
+    filter, the deduplication and the reference joins. A caller that wants
+    the rejected rows as well writes `outcomes` once and splits them.
     """
 
     def __init__(self, feed: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]):
@@ -139,15 +139,23 @@ class LoadPlan:
         return self._checked.where(F.size("_reasons") == 0).select(*self.spec.column_names, FEED_FILE)
 
     @cached_property
-    def rejected(self) -> DataFrame:
-        """Rejected feed rows with feed_file and reason ('rule:column', ';'-separated)."""
-        keep_cols = self.spec.column_names + [FEED_FILE]
-        rule_rejects = self._rows.where(F.size("_reasons") > 0).select(*keep_cols, "_reasons")
-        ref_rejects = self._checked.where(F.size("_reasons") > 0).select(*keep_cols, "_reasons")
-        return (rule_rejects.unionByName(ref_rejects)
+    def outcomes(self) -> DataFrame:
+        """Rows to store and rejected rows together, with feed_file, reason ('rule:column', ';'-separated) and is_rejected.
+
+        Each feed row is checked, and each key deduplicated, once.
+        """
+        broken = self._rows.where(F.size("_reasons") > 0)
+        columns = self.spec.column_names + [FEED_FILE, "_reasons"]
+        return (broken.select(*columns).unionByName(self._checked.select(*columns))
                 .withColumn("reason", F.array_join("_reasons", ";"))
+                .withColumn("is_rejected", F.size("_reasons") > 0)
                 .drop("_reasons"))
 
+    @property
+    def rejected(self) -> DataFrame:
+        """Rejected feed rows with feed_file and reason."""
+        return self.outcomes.where("is_rejected").drop("is_rejected")
+
     @property
     def accepted(self) -> DataFrame:
         """The rows the table stores, in declared column order."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the plans rely on for scale: adaptive execution re-plans joins and
 # partition counts from measured sizes and splits skewed join partitions.
@@ -44,6 +44,13 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/tillstar/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def settled(df: DataFrame, label: str) -> DataFrame:
+    """Write `df` to a fresh run folder and read it back, so that later plans know its true size."""
+    path = run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _bytes_setting(value: str) -> int:
     v = value.strip().lower()
     units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30,
