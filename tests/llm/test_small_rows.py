@@ -1,5 +1,8 @@
 """The operators on small rows: empty tables, columns with clashing names, nulls, and texts that nearly agree."""
 
+import random
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,3 +72,25 @@ def test_random_keys_stand_out(spark):
     for r in secrets.find_secrets(docs).collect():
         start = len(f"see {plain} and ")
         assert [(s.start, s.end, s.kind) for s in r.spans] == [(start, start + 24, "random")]
+
+
+@pytest.mark.parametrize("share", [0.01, 0.1])
+def test_drawn_keys_are_found_among_ordinary_runs(spark, share):
+    # All keys are made up: drawn at random for this test.
+    rng = random.Random(5)
+    words = """account address archive balance between calendar category change column content country customer default
+        delivery document element example feature folder forward general gateway history important invoice keyboard language
+        library manager message network number observer package password picture printer process product project quarter
+        question reader register response schedule section service setting shipping storage summary support system template
+        thousand together transfer update verify version warehouse window""".split()
+    joined = ["/".join, "-".join, "_".join, lambda w: "".join(x.title() for x in w), lambda w: "_".join(w).upper()]
+    runs = [(rng.choice(joined)([rng.choice(words) for _ in range(k)]), None) for k in (3, 5) for _ in range(10_000)]
+    for name, chars in secrets.ALPHABETS.items():
+        for length in (24, 40):
+            runs += [("".join(rng.choices(chars, k=length)), (name, length)) for _ in range(int(share * 2_000))]
+    rng.shuffle(runs)
+    got = secrets.find_secrets(documents(spark, list(enumerate(run for run, _ in runs)))).collect()
+    found = Counter(runs[r.doc_id][1] for r in got if r.spans)
+    drawn = Counter(kind for _, kind in runs if kind)
+    assert all(found[kind] >= 0.9 * n for kind, n in drawn.items()), found
+    assert found[None] <= 0.02 * sum(drawn.values())

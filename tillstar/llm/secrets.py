@@ -1,23 +1,23 @@
 """Find secrets in texts: known forms by pattern, unknown keys by how random they are.
 
 A long run of key characters may be a key or an ordinary word, name or path. For each run the
-encoding is inferred from its characters, and three tests measure how far it departs from
-ordinary writing in that encoding's alphabet: the chi-squared statistic of its character counts,
-the number of changes between lower case, upper case and digits, and the correlation of
-neighbouring characters. A run counts only if all three tests reject "ordinary writing"; its
-p-value is their largest. Over all runs of the corpus, separately for each length band, the
-Benjamini-Hochberg rule then picks the p-value up to which at most a share `rate` of the
-reported runs is expected to be ordinary.
+encoding is inferred from its characters. Its p-value is the chance that ordinary writing yields the
+run, divided by the chance that a random key of that encoding does. Writing yields a ratio of at most
+p with a chance of at most p, so this one number weighs character counts, changes between
+lower case, upper case and digits, and the order of letters together, however they depend on each other.
+The letter pairs of ordinary writing are counted in the corpus itself, outside such runs. Over all runs
+of the corpus, separately for each length band, the Benjamini-Hochberg rule then picks the p-value up to
+which at most a share `rate` of the reported runs is expected to be ordinary.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 from functools import reduce
 from operator import or_
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,60 +42,79 @@ ALPHABETS = {
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
     "base64url": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
 }
-PLACES = {name: {c: i for i, c in enumerate(chars)} for name, chars in ALPHABETS.items()}
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
-
-# What ordinary writing looks like in any of these alphabets: the excess of its squared character
-# frequencies over even ones (times the alphabet's size), how often neighbours change their class
-# (lower case, upper case, digit, other), and the correlation of neighbours about the alphabet's middle.
-WRITING_SKEW, WRITING_CHANGES, WRITING_CORRELATION = 1.5, 0.2, 0.5
 LEVELS_PER_DECADE, LAST_LEVEL = 4, 80
 
-
-def _normal_tail(z: float) -> float:
-    return 0.5 * math.erfc(z / math.sqrt(2))
-
-
-def chi_squared_p(places: list[int], size: int) -> float:
-    """Chance that ordinary writing spreads as evenly over the alphabet (noncentral chi-squared, normal form)."""
-    n = len(places)
-    statistic = size / n * sum(c * c for c in Counter(places).values()) - n
-    mean, spread = size - 1 + n * WRITING_SKEW, math.sqrt(2 * (size - 1 + 2 * n * WRITING_SKEW))
-    return _normal_tail((mean - statistic) / spread)
-
-
-def runs_p(token: str) -> float:
-    """Chance that ordinary writing changes its character class as often (exact binomial tail)."""
-    kinds = ["a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else "+" for c in token]
-    n, changes = len(kinds) - 1, sum(a != b for a, b in zip(kinds, kinds[1:]))
-    p = WRITING_CHANGES
-    return min(1.0, sum(math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(changes, n + 1)))
-
-
-def correlation_p(places: list[int], size: int) -> float:
-    """Chance that neighbours in ordinary writing correlate as little (Fisher's transform)."""
-    middle = (size - 1) / 2
-    x = [p - middle for p in places]
-    r = sum(a * b for a, b in zip(x, x[1:])) / sum(a * a for a in x)
-    z = math.atanh(max(-0.999, min(0.999, r))) - math.atanh(WRITING_CORRELATION)
-    return _normal_tail(-z * math.sqrt(len(x) - 3))
-
-
-def randomness_p(token: str) -> float:
-    """The largest p-value of the three tests; 1 for words of a single case, which no encoding yields."""
+# How names, paths and words go on after each kind of character: with lower case, upper case, a digit or
+# another character. "capital" is an upper-case letter after anything else, "caps" one after another.
+NEXT = {
+    "start": {"lower": 0.5, "upper": 0.25, "digit": 0.15, "other": 0.1},
+    "lower": {"lower": 0.85, "upper": 0.06, "digit": 0.03, "other": 0.06},
+    "capital": {"lower": 0.6, "upper": 0.32, "digit": 0.04, "other": 0.04},
+    "caps": {"lower": 0.05, "upper": 0.85, "digit": 0.04, "other": 0.06},
+    "digit": {"lower": 0.08, "upper": 0.06, "digit": 0.7, "other": 0.16},
+    "other": {"lower": 0.5, "upper": 0.2, "digit": 0.2, "other": 0.1},
+}
+# Share of characters that repeat the one before or count up or down from it, as in rulers and alphabets.
+COUNTING = 0.1
+# Letters are numbered from 0; all else is NO_LETTER, which also stands before a word.
+NO_LETTER = 26
+LETTERS = bytes(c - 97 if 97 <= c < 123 else c - 65 if 65 <= c < 91 else NO_LETTER for c in range(256))
+# Writing that counts besides the corpus, so that a small one is judged sensibly too.
+SAMPLE = """the introduction and documentation of international standards with other information about this question
+    there are several settings for each user name that can change when the service starts again after an update
+    request response content image index default version message number value create delete search result people world
+    die verschiedenen einstellungen werden nach der anmeldung nicht mehr angezeigt und zwischen den benutzern geteilt
+    les informations sont disponibles pour toutes les personnes qui souhaitent une nouvelle version dans leur langue
+    los usuarios pueden cambiar la contribucion de cada trabajo cuando todas las condiciones son conocidas"""
+# Weight of the single letters' frequencies against pairs, and the share of letters taken as wholly arbitrary.
+PAIR_PRIOR, ARBITRARY = 20, 0.1
+
+
+def letter_pairs(text: str) -> np.ndarray:
+    """How often each letter follows each other one or a word's start, outside long runs."""
+    codes = np.frombuffer(CANDIDATE.sub(" ", f" {text}").encode("ascii", "replace").translate(LETTERS), np.uint8)
+    return np.bincount(codes[:-1].astype(np.int16) * (NO_LETTER + 1) + codes[1:], minlength=(NO_LETTER + 1) ** 2)
+
+
+class Writing:
+    """Ordinary writing as a chain of characters, with the given counts of letter pairs."""
+
+    def __init__(self, pairs: np.ndarray):
+        counts = (pairs + letter_pairs(SAMPLE)).reshape(NO_LETTER + 1, -1)[:, :NO_LETTER]
+        single = counts.sum(axis=0) / counts.sum()
+        follows = (counts + PAIR_PRIOR * single) / (counts.sum(axis=1, keepdims=True) + PAIR_PRIOR)
+        self.follows = ((1 - ARBITRARY) * follows + ARBITRARY / NO_LETTER).tolist()
+
+    def log_chance(self, run: str) -> float:
+        """Natural logarithm of the chance that writing of this length is `run`."""
+        total, state, letter, last = 0.0, "start", NO_LETTER, -9
+        for code in run.encode("ascii"):
+            now = LETTERS[code]
+            if now == NO_LETTER:
+                kind = after = "digit" if 48 <= code < 58 else "other"
+                chance = 0.1 if kind == "digit" else 0.25
+            else:
+                kind = after = "lower" if code >= 97 else "upper"
+                if kind == "upper":
+                    after = "caps" if state in ("capital", "caps") else "capital"
+                chance = self.follows[NO_LETTER if after == "capital" else letter][now]
+            total += math.log((1 - COUNTING) * NEXT[state][kind] * chance + COUNTING / 3 * (abs(code - last) <= 1))
+            state, letter, last = after, now, code
+        return total
+
+
+def randomness_p(token: str, writing: Writing) -> float:
+    """Bound on the chance that ordinary writing looks as much like a random key; 1 for lower-case words, which no encoding yields."""
     body = token.rstrip("=")
-    if body.isalpha() and (body.isupper() or body[1:].islower()):
+    if body.isalpha() and body[1:].islower():
         return 1.0
-    name = next((n for n, at in PLACES.items() if all(c in at for c in body)), None)
-    if name is None:
+    size = next((len(chars) for chars in ALPHABETS.values() if set(body) <= set(chars)), None)
+    if size is None:
         return 1.0
-    # A long run is judged by whole pieces, so that the binomial sums stay small.
-    worst = 0.0
-    for i in range(0, max(1, len(body) - 255), 256):
-        piece = body[i:] if len(body) - i < 512 else body[i:i + 256]
-        places = [PLACES[name][c] for c in piece]
-        worst = max(worst, chi_squared_p(places, len(PLACES[name])), runs_p(piece), correlation_p(places, len(PLACES[name])))
-    return worst
+    # Each encoding is as likely as the others.
+    ratio = writing.log_chance(body) + len(body) * math.log(size) + math.log(len(ALPHABETS))
+    return math.exp(max(-700.0, min(0.0, ratio)))
 
 
 def known_spans(text: str) -> list[tuple[int, int, str]]:
@@ -104,7 +123,7 @@ def known_spans(text: str) -> list[tuple[int, int, str]]:
             for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
 
 
-def random_candidates(text: str, taken: list[tuple[int, int, str]]) -> list[tuple[int, int, int, int]]:
+def random_candidates(text: str, taken: list[tuple[int, int, str]], writing: Writing) -> list[tuple[int, int, int, int]]:
     """(start, end, length band, significance level) of runs outside the known forms."""
     out, taken, k = [], sorted(taken), 0
     reach = 0
@@ -113,7 +132,7 @@ def random_candidates(text: str, taken: list[tuple[int, int, str]]) -> list[tupl
             reach = max(reach, taken[k][1])
             k += 1
         if reach <= m.start():
-            p = max(randomness_p(m[0]), 1e-300)
+            p = max(randomness_p(m[0], writing), 1e-300)
             level = min(LAST_LEVEL, int(-math.log10(p) * LEVELS_PER_DECADE))
             out.append((m.start(), m.end(), (m.end() - m.start()).bit_length(), level))
     return out
@@ -134,19 +153,37 @@ def discovery_limits(candidates: DataFrame, rate: float) -> DataFrame:
             .groupBy("band").agg(F.min("level").alias("least")))
 
 
+def corpus_writing(docs: DataFrame) -> Writing:
+    """The ordinary writing of the corpus, from the letter pairs of all its texts."""
+    def make():
+        def each(batch: pa.RecordBatch) -> pa.RecordBatch:
+            counts = letter_pairs("\n".join(text or "" for text in batch.column(0).to_pylist()))
+            return pa.RecordBatch.from_pydict({"pair": pa.array(range(len(counts)), pa.int32()), "n": pa.array(counts, pa.int64())})
+
+        return each
+
+    pairs = np.zeros((NO_LETTER + 1) ** 2, np.int64)
+    counted = map_batches(docs.select(F.col("text").cast("string")), make, "pair int, n bigint")
+    for r in counted.groupBy("pair").agg(F.sum("n").alias("n")).collect():  # one row a pair of letters
+        pairs[r["pair"]] = r["n"]
+    return Writing(pairs)
+
+
 def find_secrets(docs: DataFrame, rate: float = 0.01) -> DataFrame:
     """doc_id and spans, an array of (start, end, kind) by start, then kind as in KINDS.
 
     Offsets are code points, ends exclusive. A null text counts as empty and has no spans.
     Repeated rows are searched each; other columns are not read.
     """
+    writing = corpus_writing(docs)
+
     def make():
         def each(batch: pa.RecordBatch) -> pa.RecordBatch:
             known, runs = [], []
             for text in batch.column(1).to_pylist():
                 spans = known_spans(text or "")
                 known.append([{"start": s, "end": e, "kind": KINDS.index(k)} for s, e, k in spans])
-                runs.append([{"start": s, "end": e, "band": b, "level": v} for s, e, b, v in random_candidates(text or "", spans)])
+                runs.append([{"start": s, "end": e, "band": b, "level": v} for s, e, b, v in random_candidates(text or "", spans, writing)])
             span = [("start", pa.int64()), ("end", pa.int64())]
             return pa.RecordBatch.from_pydict({
                 "doc_id": batch.column(0),
