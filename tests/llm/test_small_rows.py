@@ -64,6 +64,26 @@ def test_nearly_equal_lines_go(spark):
     assert got == {1: "first\n" + " ".join(line), 2: "second", 3: "", 4: " ".join(reversed(line))}
 
 
+def lines_left(spark, lines):
+    """The numbers of the lines that stay if each is a document."""
+    return {r.doc_id for r in line_dedup.drop_repeated_lines(documents(spark, list(enumerate(lines)))).collect() if r.text}
+
+
+def test_short_lines_with_a_typo_go(spark):
+    # Made-up lines of nine words; the second half repeats the first with one letter changed.
+    rng = random.Random(3)
+    lines = [" ".join(rng.sample(WORDS, 9)) for _ in range(200)]
+    left = lines_left(spark, lines + [line[:20] + "x" + line[21:] for line in lines])
+    assert left >= set(range(200)) and len(left) < 240
+
+
+def test_edits_are_allowed_up_to_the_exact_share(spark):
+    pairs = [("a" * 10, "a" * 9 + "b", True), ("a" * 10, "a" * 8 + "bb", False), ("a" * 100, "a" * 90 + "b" * 10, True), ("a" * 100, "a" * 89 + "b" * 11, False)]
+    rows = spark.createDataFrame(pairs, "one string, other string, similar boolean")
+    rows = rows.select(line_dedup.spelled(F.col("one")).alias("one"), line_dedup.spelled(F.col("other")).alias("other"), "similar")
+    assert all(r.got == r.similar for r in rows.select("similar", line_dedup._similar(F.col("one"), F.col("other")).alias("got")).collect())
+
+
 def test_random_keys_stand_out(spark):
     # Made-up keys, drawn for this test, among ordinary long words and paths.
     keys = ["q7RzX2mVb9KdT4wLpN8sYc3H", "Zk4vW9tB2xQm7LrF5nJd8GsP", "h3Yc8TqN5wRb2ZkV7mXf4LpD"]
