@@ -84,6 +84,11 @@ def test_edits_are_allowed_up_to_the_exact_share(spark):
     assert all(r.got == r.similar for r in rows.select("similar", line_dedup._similar(F.col("one"), F.col("other")).alias("got")).collect())
 
 
+def test_copies_of_few_words_go(spark):
+    lines = ["Accept all cookies", "我们使用这些信息来改进我们的服务", "このサイトではクッキーを使用しています", "เราใช้คุกกี้เพื่อปรับปรุงบริการ"]
+    assert lines_left(spark, [*lines, *lines, "yes", "yes"]) == {0, 1, 2, 3, 8, 9}
+
+
 def test_random_keys_stand_out(spark):
     # Made-up keys, drawn for this test, among ordinary long words and paths.
     keys = ["q7RzX2mVb9KdT4wLpN8sYc3H", "Zk4vW9tB2xQm7LrF5nJd8GsP", "h3Yc8TqN5wRb2ZkV7mXf4LpD"]
