@@ -89,6 +89,13 @@ def test_copies_of_few_words_go(spark):
     assert lines_left(spark, [*lines, *lines, "yes", "yes"]) == {0, 1, 2, 3, 8, 9}
 
 
+def test_most_lines_with_a_replaced_word_go(spark):
+    rng = random.Random(4)
+    lines = [" ".join(rng.choices(WORDS, k=60)) for _ in range(200)]
+    left = lines_left(spark, lines + [" ".join(["other" if i == 30 else w for i, w in enumerate(line.split())]) for line in lines])
+    assert left >= set(range(200)) and len(left) < 220
+
+
 def test_random_keys_stand_out(spark):
     # Made-up keys, drawn for this test, among ordinary long words and paths.
     keys = ["q7RzX2mVb9KdT4wLpN8sYc3H", "Zk4vW9tB2xQm7LrF5nJd8GsP", "h3Yc8TqN5wRb2ZkV7mXf4LpD"]
