@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillstar.llm import decontamination, language, line_dedup, near_duplicates, quality, secrets, sharding, subwords, warc
-from tillstar.llm.articles import extract_articles
+from tillstar.llm.articles import article_text, extract_articles
 from tillstar.llm.queries import subword_model
 
 # Names that the operators use inside, and some that tables often have.
@@ -96,6 +96,14 @@ def test_most_lines_with_a_replaced_word_go(spark):
     assert left >= set(range(200)) and len(left) < 220
 
 
+@pytest.mark.parametrize("part", ["related", "promo", "widget", "plain"])
+def test_teasers_do_not_replace_the_body(part):
+    body = [" ".join(WORDS[i:i + 40]) for i in (0, 20, 50)]
+    teasers = "".join(f"<article><p>{' '.join(WORDS[i:i + 6])}</p></article>" for i in (5, 15, 25))
+    text = article_text(f"<body><div>{''.join(f'<p>{p}</p>' for p in body)}</div><div class='{part}'>{teasers}</div></body>")
+    assert all(p in text for p in body)
+
+
 def test_random_keys_stand_out(spark):
     # Made-up keys, drawn for this test, among ordinary long words and paths.
     keys = ["q7RzX2mVb9KdT4wLpN8sYc3H", "Zk4vW9tB2xQm7LrF5nJd8GsP", "h3Yc8TqN5wRb2ZkV7mXf4LpD"]

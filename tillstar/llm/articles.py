@@ -10,6 +10,7 @@ Parts of a page that its own markup names as menus, adverts, forms or comments a
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -67,6 +68,7 @@ class PageLines(HTMLParser):
         self.parts: list[str] = []
         self.tags = self.linked = self.links = self.count = 0
         self.main: set[int] = set()
+        self.lifted: set[int] = set()  # marked articles inside parts that are left out otherwise
 
     def _end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -111,6 +113,7 @@ class PageLines(HTMLParser):
         around = self.open[-1][2] if self.open else KEPT
         if tag in MAIN and around == UNLESS_MAIN:
             around = KEPT
+            self.lifted.add(self.count)
         why = max(around, self._left_out(tag, attrs))
         self.open.append((tag, self.count, why))
         self.links += tag == "a"
@@ -154,6 +157,20 @@ def content_mask(lines: list[Line]) -> np.ndarray:
     return smooth >= THRESHOLD * smooth.mean()
 
 
+def _own_text(line: Line) -> int:
+    return len(line.text) - min(len(line.text), line.linked)
+
+
+def without_teasers(lines: list[Line], lifted: set[int]) -> list[Line]:
+    """The lines outside `lifted` elements if these are smaller than the rest of the page, as teasers are; else all."""
+    sizes: Counter[int] = Counter()
+    around = [next((n for n in x.path if n in lifted), 0) for x in lines]
+    for x, n in zip(lines, around):
+        sizes[n] += _own_text(x)
+    outside = sizes.pop(0, 0)
+    return [x for x, n in zip(lines, around) if not n] if outside > max(sizes.values(), default=outside) else lines
+
+
 def article_text(page: str | None) -> str:
     """The page's article: its blocks in order, with an empty line between two."""
     parser = PageLines()
@@ -161,8 +178,14 @@ def article_text(page: str | None) -> str:
     if not lines:  # all of it stands in a form or an element named like a menu
         parser = PageLines(trust_names=False)
         lines = parser.read(page or "")
-    if parser.main:
-        lines = [x for x in lines if not parser.main.isdisjoint(x.path)]
+    lines = without_teasers(lines, parser.lifted)
+    marked = [x for x in lines if not parser.main.isdisjoint(x.path)]
+    if marked:
+        content = [x for x, above in zip(lines, content_mask(lines)) if above]
+        if 2 * sum(_own_text(x) for x in content if not parser.main.isdisjoint(x.path)) >= sum(map(_own_text, content)):
+            lines = marked
+    elif parser.main and not parser.lifted:
+        lines = []
     if not lines:
         return ""
     paths = [x.path for x, content in zip(lines, content_mask(lines)) if content]
