@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tillstar.llm import decontamination, language, line_dedup, near_duplicates, quality, secrets, sharding, subwords, warc
+from tillstar.llm import decontamination, language, line_dedup, near_duplicates, phrases, quality, quality_rules_model, ranked_search, secrets, sharding, subwords, warc
 from tillstar.llm.articles import article_text, extract_articles
 from tillstar.llm.queries import subword_model
 
@@ -35,6 +35,7 @@ def reports(docs, labels, benchmark):
         "languages": language.held_out_languages(docs), "shards": sharding.shard_report(docs, 3),
         "similar": near_duplicates.similar_documents(docs), "subwords": subwords.encoding_digests(docs, subword_model()),
         "archives": warc.archive_round_trip(docs.select(F.col("doc_id").alias("page_id"), F.col("source").alias("url"), F.col("text").alias("html"), "row", "digest")),
+        "scores": quality_rules_model.held_out_scores(docs, labels),
         "articles": extract_articles(docs.select(F.col("doc_id").alias("page_id"), F.col("source").alias("url"), F.col("text").alias("html"), "row")),
     }
 
@@ -46,6 +47,35 @@ def test_every_row_gets_a_result(spark, tables, rows):
         assert result.count() == len(rows), name
 
 
+@pytest.mark.parametrize("rows", [[], [(None, None), (1, ""), (2, " \n ")]])
+def test_empty_texts_match_no_query_and_hold_no_phrase(spark, tables, rows):
+    docs = documents(spark, rows)
+    assert ranked_search.search(docs, tables[1]).count() == 0
+    assert phrases.mine_phrases(docs).count() == 0
+
+
+def test_queries_in_blocks_find_the_same(spark):
+    rng = random.Random(6)
+    docs = documents(spark, [(i // 2, " ".join(rng.choices(WORDS, k=rng.randrange(1, 60)))) for i in range(300)])
+    items = spark.createDataFrame([(i // 2, " ".join(rng.choices(WORDS, k=8))) for i in range(20)] + [(3, None), (None, "ban")], "item_id bigint, text string")
+    whole = ranked_search.search(docs, items, most=7).collect()
+    assert len(whole) >= 70 and sorted(whole, key=str) == sorted(ranked_search.search(docs, items, most=7, block_bytes=100).collect(), key=str)
+
+
+def test_rules_of_a_tree():
+    tree = """Tree
+  If (feature 0 <= 5.5)
+   If (feature 1 > 2.0)
+    Predict: 0.0
+   Else (feature 1 <= 2.0)
+    Predict: 1.0
+  Else (feature 0 > 5.5)
+   Predict: 1.0
+"""
+    few, long = ("words", False, 5.5), ("word_length", True, 2.0)
+    assert quality_rules_model.tree_rules(tree) == {(few,), tuple(sorted([few, long])), tuple(sorted([few, ("word_length", False, 2.0)])), (("words", True, 5.5),)}
+
+
 def test_filters_keep_all_columns(spark, tables):
     labels, benchmark = tables
     clean, leaked = " ".join(WORDS[:50]), " ".join(WORDS[40:95])

@@ -2,6 +2,7 @@
 
 import hashlib
 import html
+import math
 import os
 import re
 import zlib
@@ -169,6 +170,61 @@ def test_article_text(spark, root):
         assert got[page_id].n_chars == len(got[page_id].text)
 
 
+def test_ranked_documents(spark, root):
+    def terms(text):
+        return Counter(re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")))
+
+    docs = {i: found for i, text in rows(root, "documents", "doc_id, text") if (found := terms(text))}
+    count, length = len(docs), sum(map(Counter.total, docs.values()))
+    holders = Counter(t for found in docs.values() for t in found)
+    norms = {i: 50 + 50 * found.total() * count // length for i, found in docs.items()}
+    weights = {t: math.floor(1000 * math.log((2 * count + 2) / (2 * n + 1))) for t, n in holders.items()}
+    want = {}
+    for item, text in rows(root, "benchmark", "item_id, text"):
+        wanted = [t for t in terms(text) if t in holders]
+        scores = {i: sum(weights[t] * (10**9 * found[t] // (1000 * found[t] + 20 * norms[i])) for t in wanted if t in found) for i, found in docs.items()}
+        best = sorted((-score, i) for i, score in scores.items() if score > 0)[:50]
+        want |= {(item, rank): (i, -score) for rank, (score, i) in enumerate(best, 1)}
+    got = q.rank_documents(spark, root).collect()
+    assert {(r.item_id, r.rank): (r.doc_id, r.score) for r in got} == want and len(got) == len(want)
+
+
+def test_phrases(spark, root):
+    grams, sizes = defaultdict(Counter), Counter()
+    for lang, text in rows(root, "documents", "coalesce(lang, 'und'), text"):
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")):
+            w = re.findall(r"[^\x20\x09]+", piece)
+            sizes[lang] += len(w)
+            grams[lang].update(tuple(w[i:i + n]) for n in (1, 2, 3) for i in range(len(w) - n + 1))
+    want = []
+    for lang, f in grams.items():
+        around = Counter()
+        for g, n in f.items():
+            if len(g) == 3 and n >= 10:
+                around[g[:2]], around[g[1:]] = max(around[g[:2]], n), max(around[g[1:]], n)
+        scored = []
+        for g, a in f.items():
+            if len(g) > 1 and a >= 10 and 100 * around[g] < 50 * a:
+                score, k = min((10**6 * a * a // (f[g[:k]] * f[g[k:]]), k) for k in range(1, len(g)))
+                scored.append((-score, -a, " ".join(g).encode(), f[g[:k]], f[g[k:]]))
+        want += [(lang, i, p.decode(), -a, left, right, sizes[lang], -s) for i, (s, a, p, left, right) in enumerate(sorted(scored)[:2000], 1)]
+    assert want and sorted(map(tuple, q.mine_phrases(spark, root).collect())) == sorted(want)
+
+
+def test_quality_of_held_out_documents(spark, root):
+    labels = dict(rows(root, "labels", "doc_id, quality"))
+    got = q.score_quality(spark, root).collect()
+    assert len(got) == len(rows(root, "documents", "doc_id"))
+    for r in got:
+        assert r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 4 == 2)
+        assert 0 <= r.score <= 1 and r.predicted == (r.score >= 0.7)
+    judged = [(labels[r.doc_id], r.score) for r in got if r.held_out and labels.get(r.doc_id) is not None]
+    good, poor = ([score for label, score in judged if label == k] for k in (1, 0))
+    right = sum(score >= 0.7 for score in good) + sum(score < 0.7 for score in poor)
+    assert right >= 0.95 * len(judged)
+    assert sum(g > p for g in good for p in poor) >= 0.97 * len(good) * len(poor)
+
+
 def test_repeated_lines_go(spark, root):
     before = {i: (text, n) for i, text, n in rows(root, "documents", "doc_id, text, n_chars")}
     got = {r.doc_id: r for r in q.dedup_lines(spark, root).collect()}

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.llm import (articles, decontamination, language, line_dedup, near_duplicates, quality, secrets, sharding, subwords, warc)
+from tillstar.llm import (articles, decontamination, language, line_dedup, near_duplicates, phrases, quality, quality_rules_model, ranked_search, secrets, sharding, subwords, warc)
 
 SHARDS = 24
 SUBWORD_MODEL = "piece_bpe_32k.model"
@@ -59,3 +59,15 @@ def encode_subwords(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_article_text(spark: SparkSession, root: str) -> DataFrame:
     return articles.extract_articles(table(spark, root, "pages"))
+
+
+def rank_documents(spark: SparkSession, root: str) -> DataFrame:
+    return ranked_search.search(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def mine_phrases(spark: SparkSession, root: str) -> DataFrame:
+    return phrases.mine_phrases(table(spark, root, "documents"))
+
+
+def score_quality(spark: SparkSession, root: str) -> DataFrame:
+    return quality_rules_model.held_out_scores(table(spark, root, "documents"), table(spark, root, "labels"))
