@@ -18,7 +18,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return line_dedup.drop_repeated_lines(docs)
+    # A document with more than four fifths of its text elsewhere is a near copy; its last lines are of no use alone.
+    return line_dedup.drop_repeated_lines(docs, most_repeated=80)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

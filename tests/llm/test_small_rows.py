@@ -116,7 +116,18 @@ def test_edits_are_allowed_up_to_the_exact_share(spark):
 
 def test_copies_of_few_words_go(spark):
     lines = ["Accept all cookies", "我们使用这些信息来改进我们的服务", "このサイトではクッキーを使用しています", "เราใช้คุกกี้เพื่อปรับปรุงบริการ"]
-    assert lines_left(spark, [*lines, *lines, "yes", "yes"]) == {0, 1, 2, 3, 8, 9}
+    assert lines_left(spark, [*lines, *lines, "Yes", " yes", "Step 1", "Step 2", "17", "18", "17"]) == {0, 1, 2, 3, 8, 10, 11, 12, 13}
+
+
+def test_links_grow_with_a_group(spark):
+    rng = random.Random(7)
+    line = " ".join(rng.sample(WORDS, 12))
+    copies = [line[:k] + "x" + line[k + 1:] for k in range(len(line))] + [line[:k] + "yz" + line[k + 2:] for k in range(len(line))]
+    docs = documents(spark, list(enumerate([line, *copies]))).select("doc_id", "text")
+    prints = line_dedup.fingerprints(line_dedup._lines(docs)).withColumn("pieces", F.col("kind") == line_dedup.PIECES)
+    links, alone = line_dedup._linked(docs, prints, 1)
+    assert links.count() <= line_dedup.BLOCKS * len(copies) and alone.count() < 0.05 * len(copies)
+    assert len(lines_left(spark, [line, *copies])) <= 0.05 * len(copies)
 
 
 def test_most_lines_with_a_replaced_word_go(spark):
