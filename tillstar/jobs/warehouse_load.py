@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.keys import largest_key
 from tillstar.operators.merge import insert_if_absent, key_violations
-from tillstar.plans import star
+from tillstar.plans import extract, star
 from tillstar.sinks.lake import day_folder, read_day, write_day
 from tillstar.sinks.store import TableStore
 from tillstar.tables import STAR, STAR_BUSINESS_KEYS
@@ -104,6 +104,34 @@ def load_warehouse(spark: SparkSession, lake_root: str, warehouse: TableStore, r
     return out
 
 
+def append_added_rows(store: TableStore, lake_root: str, run_date: dt.date) -> dict[str, int]:
+    """Bring the star tables up to date with the operational tables of the same store; returns the rows added to each.
+
+    Operational rows never change and their keys are unique, so only the folders that came since the last
+    time are read. They are staged per star table and run date. All star tables, and the ledger of what they hold,
+    are published in one step; a repeated or resumed run adds nothing twice.
+    """
+    number, changed, added = store.state(), {}, {}
+    for source, target in WAREHOUSE_ORDER:
+        folders, taken = store.folders(source), store.ledger(source)
+        new = [f for f in folders if f not in taken]
+        if not new:
+            continue
+        rows = store.read_folders(source, new)
+        rows = star.transform_for(target)(extract.extract_transactions(rows) if source == "transactions" else rows)
+        staging = day_folder(lake_root, target, run_date, zone="processed")
+        write_day(rows, staging)
+        staged = store.spark.read.schema(rows.schema).parquet(staging)
+        if target == "dim_employees":
+            staged = star.with_employee_keys(staged.drop("employee_key"), largest_key(store.read(target), "employee_key"))
+        version = store.write_version(target, staged, flat=True)
+        added[target] = store.read_folders(target, [version]).count()
+        changed |= {target: [*store.folders(target), version], f"taken:{source}": folders}
+    if changed:
+        store.publish(changed, after=number)
+    return added
+
+
 def loads_frame(spark: SparkSession, loads: list[TableLoad]) -> DataFrame:
     return spark.createDataFrame([(x.table_name, x.rows_added, x.rows_total) for x in loads],
                                  "table_name string, rows_added bigint, rows_total bigint")
