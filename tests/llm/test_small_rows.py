@@ -1,5 +1,6 @@
 """The operators on small rows: empty tables, columns with clashing names, nulls, and texts that nearly agree."""
 
+import math
 import random
 from collections import Counter
 
@@ -145,6 +146,42 @@ def test_teasers_do_not_replace_the_body(part):
     assert all(p in text for p in body)
 
 
+@pytest.mark.parametrize("start", [
+    '<article class="post tag-search">', '<article class="post category-social-science">', '<article class="post comments-open">',
+    '<article class="post category-comment">', '<article><section class="social-impact">'])
+def test_articles_keep_their_text_whatever_they_are_about(start):
+    body = [" ".join(WORDS[i:i + 40]) for i in (0, 20, 50)]
+    page = (f"<body><nav>Home News</nav><p>A site about words</p>{start}{''.join(f'<p>{p}</p>' for p in body)}<p>So <math><mi>x</mi></math> ends</p>"
+            "<div class='share-buttons'>Share this</div><form>Your name</form><div class='comments-section'>I agree</div></article></body>")
+    assert article_text(page) == "\n\n".join([*body, "So x ends"])
+
+
+def test_small_sources_spread_over_all_shards(spark):
+    rows = [(i, "a", "big" if i < 1200 else f"small-{i}") for i in range(2400)]
+    got = sharding.interleaved_shards(spark.createDataFrame(rows, "doc_id bigint, text string, source string"), 24).collect()
+    small = Counter(r.shard for r in got if r.source != "big")
+    assert len(small) == 24 and all(25 <= n <= 75 for n in small.values())
+
+
+def test_marks_alone_have_no_language(spark):
+    got = language.held_out_languages(documents(spark, [(1, "plain words here"), (4, "more plain words"), (5, "\u0301\u0301 12")])).collect()
+    assert {r.doc_id: r.lang_pred for r in got} == {1: "en", 4: "en", 5: "und"}
+
+
+def test_cutoffs_are_certified_by_exact_binomial_sums(spark):
+    def tail(found, n, rate):
+        return sum(math.comb(n, k) * rate**k * (1 - rate)**(n - k) for k in range(found + 1))
+
+    # Texts of 100 words; `beyond` of them have one character in ten that is a mark, the others none.
+    for n, beyond in ((2000, 0), (2000, 12), (2000, 40), (100, 0)):
+        rows = [(i, 100, 500, 0, 0, 0, 10, 50 if i < beyond else 0) for i in range(n)]
+        good = spark.createDataFrame(rows, "doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, n_lines bigint, n_marks bigint")
+        got = {r.rule: r.cutoff for r in quality.certified_cutoffs(good, 0.05, 0.05).collect()}
+        allowed = [tail(k, n, 0.05 / len(quality.SHARES)) <= 0.05 / (len(quality.SHARES) * len(quality.BANDS)) for k in (0, beyond)]
+        want = {} if not allowed[0] else {"repeated_lines": 0.0, "repeated_words": 0.0, "marks": 0.0 if allowed[1] else 0.1}
+        assert got == pytest.approx(want)
+
+
 def test_random_keys_stand_out(spark):
     # Made-up keys, drawn for this test, among ordinary long words and paths.
     keys = ["q7RzX2mVb9KdT4wLpN8sYc3H", "Zk4vW9tB2xQm7LrF5nJd8GsP", "h3Yc8TqN5wRb2ZkV7mXf4LpD"]

@@ -27,7 +27,7 @@ BLOCKS = set("""address article aside blockquote body button caption center dd d
 # Elements without content, which are never closed.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that never hold article text.
-SKIPPED = set("""aside audio button canvas dialog head iframe math menu nav noscript object option script select style svg template
+SKIPPED = set("""annotation aside audio button canvas dialog head iframe menu nav noscript object option script select style svg template
     textarea title video""".split())
 # Elements that hold no article text either, unless the article itself stands in them.
 OUTER = set("footer form header search".split())
@@ -37,6 +37,9 @@ ASIDE_WORDS = set("""ad ads advert adverts advertisement advertising banner brea
     promotion related search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget
     widgets""".split())
 READER_WORDS = set("comment comments commentlist disqus replies reply".split())
+# Inside an article a name such as social-impact may be about its subject, so there every word of a name must be one of the
+# above or one of these.
+PART_WORDS = set("area articles bar block box button buttons container icons inner links list media post posts section site wrapper".split())
 # A class such as has-sidebar tells what an element contains, not what it is.
 HOLDS = set("has no show hide with without".split())
 MAIN = set("article main".split())
@@ -85,12 +88,19 @@ class PageLines(HTMLParser):
             return ALWAYS
         if tag in ("html", "body"):
             return KEPT
-        names = [WORD.findall(n) for k in ("class", "id", "role") for n in values.get(k, "").split()]
-        words = {w.lower() for name in names if name and name[0].lower() not in HOLDS for w in name}
-        if words & READER_WORDS:
+        names = [{w.lower() for w in found} for k in ("class", "id", "role") for n in values.get(k, "").split()
+                 if (found := WORD.findall(n)) and found[0].lower() not in HOLDS]
+        inside = any(name in MAIN for name, _, _ in self.open)
+
+        def named(known: set[str]) -> bool:
+            if tag in MAIN:  # blogs write an article's tags and settings into its class
+                return any(len(name) == 1 and name <= known for name in names)
+            return any(name & known and (not inside or name <= known | PART_WORDS) for name in names)
+
+        if named(READER_WORDS):
             return ALWAYS
-        header = tag == "header" and any(name in MAIN for name, _, _ in self.open)
-        return UNLESS_MAIN if self.trust_names and (words & ASIDE_WORDS or tag in OUTER and not header) else KEPT
+        aside = tag not in MAIN and named(ASIDE_WORDS)
+        return UNLESS_MAIN if self.trust_names and (aside or tag in OUTER and not (tag == "header" and inside)) else KEPT
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         self.tags += 1

@@ -99,9 +99,9 @@ def identify(docs: DataFrame, profiles: DataFrame) -> DataFrame:
         places = np.array([table[n] for n in names])
 
         def guess(text: str | None) -> tuple[str, float]:
-            own = ranking(ngram_cells(text or ""))
-            if not len(own) or not names:
+            if not names or not any(map(str.isalpha, text or "")):  # marks alone are in no language
                 return UNKNOWN, 0.0
+            own = ranking(ngram_cells(text))
             theirs = places[:, own].astype(np.int64)
             away = np.where(theirs < 0, PROFILE, np.abs(theirs - np.arange(len(own)))).sum(axis=1)
             best = int(away.argmin())

@@ -1,7 +1,8 @@
 """Split a corpus into shards that each hold the same mixture of sources.
 
 Rows are shuffled inside their source by a seeded hash, and a row's rank over its source's size gives
-its fractional rank. Sorted by that, the sources interleave in proportion all the way, so cutting
+its fractional rank. Each source starts at its own random point of the first step, so sources of few rows spread as
+well. Sorted by that rank, the sources interleave in proportion all the way, so cutting
 the order into equal stretches gives every shard the corpus's mixture. Ranks are counted in
 parallel: hash ranges hold about the square root of the rows each, and every range adds the size of those before it.
 """
@@ -45,7 +46,8 @@ def interleaved_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame
     ranges = max(1, round(total / max(LEAST_RANGE, total ** 0.5)))
     place = F.col("draw") / 2.0**64 + 0.5
     rows = _ranked(rows, ["source"], place, ranges, ["draw", "doc_id"], "rank")
-    rows = rows.withColumn("fraction", (F.col("rank") + 0.5) / F.col("of")).drop("of").withColumn("all", F.lit(0))
+    start = F.xxhash64(F.lit(seed), "source") / 2.0**64 + 0.5
+    rows = rows.withColumn("fraction", (F.col("rank") + start) / F.col("of")).drop("of").withColumn("all", F.lit(0))
     rows = _ranked(rows, ["all"], F.col("fraction"), ranges, ["fraction", "source", "rank"], "at")
     return rows.withColumn("shard", F.expr(f"cast(at * {shards} div {max(1, total)} as int)")).select(
         "doc_id", "size", "text_crc32", F.expr("nullif(substr(source, 2), '')").alias("source"), "shard",
