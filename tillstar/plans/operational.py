@@ -24,7 +24,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.dedupe import first_per_key
-from tillstar.session import fits_broadcast, settled
 from tillstar.sources.feeds import Feeds
 from tillstar.tables import FEED_FILE, LOAD_ORDER, OPERATIONAL, TableSpec
 
@@ -59,41 +58,18 @@ def rule_reasons(spec: TableSpec) -> Column:
     return F.expr(f"filter(array({', '.join(checks)}), r -> r IS NOT NULL)")
 
 
-def reference_flags(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame],
-                    values_from: DataFrame | None = None) -> tuple[DataFrame, Column]:
+def reference_flags(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> tuple[DataFrame, Column]:
     """Flag rows whose non-null reference is not a parent key; return rows and the reasons array.
 
-    A parent whose estimated size fits the broadcast threshold is joined
-    directly (its keys are broadcast). Otherwise references are resolved on
-    distinct values, not on rows: each column's
-    distinct values (a partial aggregation, so a hot value such as the walk-in
-    customer is one row per map task) are anti-joined with the parent keys,
-    and only the missing values, normally a handful, are joined back to the
-    rows. They are written first, so the planner knows their true size and
-    broadcasts them without shuffling the rows. `values_from` may give
-    a cheaper frame holding every value of `rows` (such as the feed before
-    deduplication, read for one column), so the distinct values do not
-    recompute `rows`.
+    Parent keys are unique, so each join keeps the number of rows. Spark broadcasts the keys of a small parent; for a
+    large one it shuffles by reference and splits the partitions of frequent values, such as the walk-in customer.
     """
-    source = rows if values_from is None else values_from
     reasons = []
     for i, (column, parent_name) in enumerate(spec.references.items()):
-        parent = parents[parent_name]
-        pk = OPERATIONAL[parent_name].key[0]
-        keys = parent.select(F.col(pk).alias(column))
-        if fits_broadcast(keys):
-            # A parent whose estimated size fits the broadcast threshold is joined directly:
-            # the planner broadcasts its keys and the rows are not shuffled.
-            flag = f"_has_parent_{i}"
-            rows = rows.join(keys.withColumn(flag, F.lit(True)), column, "left")
-            reasons.append(F.when(F.col(column).isNotNull() & F.col(flag).isNull(),
-                                  F.lit(f"foreign_key:{column}")))
-            continue
-        flag = f"_missing_parent_{i}"
-        values = source.where(F.col(column).isNotNull()).select(column).distinct()
-        missing = settled(values.join(keys, column, "left_anti"), f"missing-{column}")
-        rows = rows.join(missing.withColumn(flag, F.lit(True)), column, "left")
-        reasons.append(F.when(F.col(flag).isNotNull(), F.lit(f"foreign_key:{column}")))
+        flag = f"_has_parent_{i}"
+        keys = parents[parent_name].select(F.col(OPERATIONAL[parent_name].key[0]).alias(column), F.lit(True).alias(flag))
+        rows = rows.join(keys, column, "left")
+        reasons.append(F.when(F.col(column).isNotNull() & F.col(flag).isNull(), F.lit(f"foreign_key:{column}")))
     if not reasons:
         return rows, F.array().cast("array<string>")
     return rows, F.filter(F.array(*reasons), lambda x: x.isNotNull())
@@ -124,8 +100,7 @@ class LoadPlan:
 
     @cached_property
     def _checked(self) -> DataFrame:
-        checked, ref_reasons = reference_flags(self.key_survivors, self.spec, self._parents,
-                                               values_from=self._feed)
+        checked, ref_reasons = reference_flags(self.key_survivors, self.spec, self._parents)
         return checked.withColumn("_reasons", ref_reasons)
 
     @property

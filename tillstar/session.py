@@ -49,30 +49,3 @@ def settled(df: DataFrame, label: str) -> DataFrame:
     path = run_folder(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def _bytes_setting(value: str) -> int:
-    v = value.strip().lower()
-    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30,
-             "t": 1 << 40, "tb": 1 << 40}
-    for suffix in sorted(units, key=len, reverse=True):
-        if v.endswith(suffix):
-            return int(float(v[: -len(suffix)]) * units[suffix])
-    return int(v)
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast join threshold in bytes (-1 when broadcasting is off)."""
-    return _bytes_setting(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760b"))
-
-
-def estimated_bytes(df) -> int:
-    """Catalyst's size estimate of a frame (an upper bound built from file sizes and statistics)."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size if isinstance(size, int) else size.toString())
-
-
-def fits_broadcast(df) -> bool:
-    """True when the optimizer's estimate of `df` is within the broadcast threshold."""
-    limit = broadcast_limit(df.sparkSession)
-    return limit >= 0 and estimated_bytes(df) <= limit
