@@ -28,7 +28,11 @@ def nanos_to_timestamp_ntz(nanos: Column) -> Column:
 def read_nanosecond_parquet(spark: SparkSession, path: str,
                             timestamp_columns: Sequence[str] = ("transaction_time",)) -> DataFrame:
     """Read files with nanosecond timestamps; each such column keeps its raw value as
-    `nanos` (for a single column) or `<name>_nanos`, and becomes a timestamp_ntz."""
+    `nanos` (for a single column) or `<name>_nanos`, and becomes a timestamp_ntz.
+
+    This turns `spark.sql.legacy.parquet.nanosAsLong` on for the whole session, and it has to stay on until the
+    rows have been read. Other Parquet files with nanoseconds give plain numbers from then on, instead of an error.
+    """
     spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
     df = spark.read.parquet(path)
     for c in timestamp_columns:
