@@ -29,17 +29,23 @@ def counts(store):
 
 
 def test_clean_feeds_load_all_tables_or_none(spark, odd, scratch, monkeypatch):
-    monkeypatch.setattr(feed_load, "load_violations", lambda ops: spark.createDataFrame([], "table_name string"))
+    accepted = RetailModel(spark, odd).ops.plans
+    for name, spec in OPERATIONAL.items():
+        accepted[name].survivors.write.parquet(f"{scratch}/clean/{spec.feed}.parquet")
+    clean = Feeds(spark, f"{scratch}/clean")
     store = feed_load.operational_store(spark, scratch)
     with monkeypatch.context() as patch:
         patch.setattr(store, "publish", stop)
         with pytest.raises(Stopped):
-            feed_load.load_all_or_nothing(store, Feeds(spark, odd))
+            feed_load.load_all_or_nothing(store, clean)
     assert set(counts(store).values()) == {0}
-    feed_load.load_all_or_nothing(store, Feeds(spark, odd))
+    assert feed_load.load_all_or_nothing(store, clean).isEmpty()
     loaded = counts(store)
-    assert loaded == {name: RetailModel(spark, odd).ops.plan(name).accepted.count() for name in OPERATIONAL}
-    feed_load.load_all_or_nothing(store, Feeds(spark, odd))
+    assert loaded == {name: clean.table(spec.feed).count() for name, spec in OPERATIONAL.items()}
+    feed_load.load_all_or_nothing(store, clean)
+    assert counts(store) == loaded
+    # One bad row anywhere keeps every table as it is.
+    assert not feed_load.load_all_or_nothing(store, Feeds(spark, odd)).isEmpty()
     assert counts(store) == loaded
 
 

@@ -11,14 +11,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.merge import insert_if_absent
 from tillstar.plans.operational import plan_load
-from tillstar.plans.quality import load_violations
-from tillstar.plans.operational import OperationalModel
+from tillstar.plans.quality import violations
 from tillstar.sinks.store import TableStore
 from tillstar.sources.feeds import Feeds
 from tillstar.tables import LOAD_ORDER, OPERATIONAL
@@ -96,18 +96,37 @@ def load_tables(store: TableStore, feeds: Feeds, names: Sequence[str] = ()) -> l
 def load_all_or_nothing(store: TableStore, feeds: Feeds) -> DataFrame:
     """Validate all five feeds together; write every table only if nothing breaks a rule.
 
-    The new rows of all tables are written first and published together, so a stop leaves every table as it was.
+    Each feed is checked and deduplicated once, into a staged copy. Row rules count every feed row; reference rules
+    count the rows left after deduplication, against the parents' rows left so. The new rows of all tables are
+    written first and published together, so a stop leaves every table as it was.
     Returns the violations (table_name, rule, column_name, violations), staged;
     when it is empty all five tables have been loaded, otherwise none changed.
     """
-    violations = store.stage(load_violations(OperationalModel(feeds)), "violations")
-    if violations.limit(1).count() == 0:
+    checked: dict[str, DataFrame] = {}
+    for name in LOAD_ORDER:
+        spec = OPERATIONAL[name]
+        parents = {p: checked[p].where("NOT is_rejected OR reason LIKE 'foreign_key:%'") for p in spec.references.values()}
+        checked[name] = store.stage(plan_load(feeds.table(spec.feed), spec, parents).outcomes, f"checked-{name}", ["is_rejected"])
+    found = store.stage(reduce(DataFrame.unionByName, [violations(rows, name) for name, rows in checked.items()]), "violations")
+    if found.isEmpty():
         folders = {}
-        for name, plan in OperationalModel(feeds).plans.items():
-            new_rows = insert_if_absent(plan.survivors, store.read(name), OPERATIONAL[name].key)
+        for name, rows in checked.items():
+            new_rows = insert_if_absent(rows, store.read(name), OPERATIONAL[name].key)
             folders[name] = [*store.folders(name), store.write_version(name, new_rows.select(*OPERATIONAL[name].column_names))]
         store.publish(folders)
-    return violations
+    return found
+
+
+def load_empty(store: TableStore, feeds: Feeds) -> dict[str, DataFrame]:
+    """Load all five feeds into a store without rows, each in one write; returns the stored tables.
+
+    References are checked against the parents as stored. Rejected rows aren't kept.
+    """
+    for name in LOAD_ORDER:
+        spec = OPERATIONAL[name]
+        parents = {p: store.read(p) for p in spec.references.values()}
+        store.append(name, plan_load(feeds.table(spec.feed), spec, parents).accepted)
+    return {name: store.read(name) for name in LOAD_ORDER}
 
 
 def reports_frame(spark: SparkSession, reports: Sequence[LoadReport]) -> DataFrame:

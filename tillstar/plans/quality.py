@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.columns import file_date, too_long
 from tillstar.operators import checks
-from tillstar.plans.operational import OperationalModel, plan_load
+from tillstar.plans.operational import OperationalModel
 from tillstar.sources.feeds import Feeds
 from tillstar.tables import LOAD_ORDER, OPERATIONAL, STORES, EMPLOYEES, CUSTOMERS, PRODUCTS, TRANSACTIONS
 
@@ -104,21 +104,9 @@ def inserted_rows_by_file(ops: OperationalModel) -> DataFrame:
     return _union(frames)
 
 
-def load_violations(ops: OperationalModel) -> DataFrame:
-    """(table_name, rule, column_name, violations) over all five feeds loaded together.
-
-    Row rules count every feed row; reference rules count key survivors whose
-    reference is missing from the parent's surviving keys.
-    """
-    frames, survivors = [], {}
-    for name in LOAD_ORDER:
-        spec = OPERATIONAL[name]
-        plan = plan_load(ops.feeds.table(spec.feed), spec, survivors)
-        survivors[name] = plan.key_survivors
-        r = plan.rejected.select(F.explode(F.split("reason", ";")).alias("_r"))
-        r = r.select(F.lit(name).alias("table_name"),
-                     F.split("_r", ":").getItem(0).alias("rule"),
-                     F.split("_r", ":").getItem(1).alias("column_name"))
-        frames.append(r.groupBy("table_name", "rule", "column_name")
-                      .agg(F.count(F.lit(1)).alias("violations")))
-    return _union(frames)
+def violations(outcomes: DataFrame, table_name: str) -> DataFrame:
+    """(table_name, rule, column_name, violations) over the rejected rows of one table's load."""
+    broken = outcomes.where("is_rejected").select(F.explode(F.split("reason", ";")).alias("reason"))
+    parts = F.split("reason", ":")
+    return (broken.groupBy(F.lit(table_name).alias("table_name"), parts[0].alias("rule"), parts[1].alias("column_name"))
+            .agg(F.count(F.lit(1)).alias("violations")))

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.columns import file_date
 from tillstar.jobs import dimension_changes, feed_load, lake_extract, late_sales, named_tables, warehouse_load
-from tillstar.plans import extract, quality, reports, star
+from tillstar.plans import customers, extract, quality, reports, star
 from tillstar.plans.model import RetailModel
 from tillstar.plans.operational import dedupe_feed
-from tillstar.session import run_folder
+from tillstar.session import run_folder, settled
 from tillstar.sinks import lake
 from tillstar.sinks.store import TableStore
 from tillstar.sources.feeds import Feeds
@@ -25,6 +25,8 @@ from tillstar.tables import STAR, TRANSACTIONS
 
 # The extract day the daily queries report on.
 EXTRACT_DAY = dt.date(2024, 7, 1)
+# How long before the last sale recommendations are made.
+RECOMMEND_FROM = dt.timedelta(days=28)
 
 
 def dedupe_transactions(spark: SparkSession, root: str) -> DataFrame:
@@ -153,6 +155,27 @@ def customer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
     return reports.customer_rfm_scores(feed_load.operational_store(spark, run_folder(spark, "rfm")).stage(customers, "customers"))
 
 
+def _stored_facts(spark: SparkSession, root: str, label: str) -> DataFrame:
+    """What reports on customers read of the sales facts, stored."""
+    facts = RetailModel(spark, root).fact_sales.select("invoice_id", "line_id", "transaction_type", "transaction_time", "customer_id", "product_id")
+    return settled(facts, label)
+
+
+def link_duplicate_customers(spark: SparkSession, root: str) -> DataFrame:
+    return customers.linked_customers(settled(RetailModel(spark, root).ops.customers.select("customer_id", "email", "telephone"), "contacts"))
+
+
+def match_returns_to_sales(spark: SparkSession, root: str) -> DataFrame:
+    return customers.returns_with_sales(_stored_facts(spark, root, "returns"))
+
+
+def recommend_products(spark: SparkSession, root: str) -> DataFrame:
+    """Ten products for each buyer, from sales up to RECOMMEND_FROM before the last one, so that later sales can tell how good they are."""
+    facts = _stored_facts(spark, root, "recommend")
+    last = reports.sale_lines(facts).where("customer_id IS NOT NULL AND product_id IS NOT NULL").agg(F.max("sale_date")).first()[0]
+    return customers.recommended_products(facts, (last or EXTRACT_DAY) - RECOMMEND_FROM)
+
+
 def transform_by_target(spark: SparkSession, root: str) -> DataFrame:
     """One row per known target: its output columns and row count."""
     m = RetailModel(spark, root)
@@ -195,6 +218,11 @@ def _load_through(spark: SparkSession, root: str, table: str) -> DataFrame:
     return store.read(table)
 
 
+def _stored_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The operational tables, loaded into a fresh store."""
+    return feed_load.load_empty(feed_load.operational_store(spark, run_folder(spark, "operational")), Feeds(spark, root))
+
+
 def load_stores(spark: SparkSession, root: str) -> DataFrame:
     return _load_through(spark, root, "stores")
 
@@ -247,7 +275,7 @@ def load_requested_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_full_to_lake(spark: SparkSession, root: str) -> DataFrame:
     lake_root = run_folder(spark, "lake")
-    folders = lake_extract.extract_full(RetailModel(spark, root).operational(), lake_root, FULL_RUN_DATE)
+    folders = lake_extract.extract_full(_stored_tables(spark, root), lake_root, FULL_RUN_DATE)
     parts = [lake.file_stats(spark.read.parquet(f)).select(F.lit(t).alias("table_name"), "*")
              for t, f in folders.items()]
     out = parts[0]
@@ -258,7 +286,7 @@ def extract_full_to_lake(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_daily_to_lake(spark: SparkSession, root: str) -> DataFrame:
     lake_root = run_folder(spark, "lake")
-    folders = lake_extract.extract_daily(RetailModel(spark, root).operational(), lake_root, EXTRACT_DAY)
+    folders = lake_extract.extract_daily(_stored_tables(spark, root), lake_root, EXTRACT_DAY)
     parts = [spark.read.parquet(f).agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(t).alias("table_name"), "row_count") for t, f in folders.items()]
     out = parts[0]
@@ -270,7 +298,7 @@ def extract_daily_to_lake(spark: SparkSession, root: str) -> DataFrame:
 def overwrite_lake_day(spark: SparkSession, root: str) -> DataFrame:
     """Write two days, rewrite the first with fewer rows, then with none."""
     lake_root = run_folder(spark, "lake")
-    txn = RetailModel(spark, root).ops.transactions
+    txn = _stored_tables(spark, root)["transactions"]
     day1, day2 = dt.date(2024, 7, 1), dt.date(2024, 7, 2)
     f1 = lake.day_folder(lake_root, "transactions", day1, "delta")
     f2 = lake.day_folder(lake_root, "transactions", day2, "delta")
@@ -286,7 +314,7 @@ def overwrite_lake_day(spark: SparkSession, root: str) -> DataFrame:
 def read_lake_day(spark: SparkSession, root: str) -> DataFrame:
     """Read the written run date and a run date with no folders."""
     lake_root = run_folder(spark, "lake")
-    lake_extract.extract_full(RetailModel(spark, root).operational(), lake_root, FULL_RUN_DATE)
+    lake_extract.extract_full(_stored_tables(spark, root), lake_root, FULL_RUN_DATE)
     parts = []
     for run_date in (FULL_RUN_DATE, FULL_RUN_DATE + dt.timedelta(days=1)):
         for t in lake_extract.TABLE_ORDER:
@@ -307,7 +335,7 @@ def read_lake_day(spark: SparkSession, root: str) -> DataFrame:
 
 def _warehouse_after_full_load(spark: SparkSession, root: str):
     base = run_folder(spark, "warehouse")
-    lake_extract.extract_full(RetailModel(spark, root).operational(), base, FULL_RUN_DATE)
+    lake_extract.extract_full(_stored_tables(spark, root), base, FULL_RUN_DATE)
     wh = warehouse_load.warehouse_store(spark, base)
     wh.create_all()
     loads = warehouse_load.load_warehouse(spark, base, wh, FULL_RUN_DATE)
@@ -327,7 +355,7 @@ def rerun_warehouse_load(spark: SparkSession, root: str) -> DataFrame:
 
 def load_warehouse_days(spark: SparkSession, root: str) -> DataFrame:
     base = run_folder(spark, "warehouse-days")
-    tables = RetailModel(spark, root).operational()
+    tables = _stored_tables(spark, root)
     wh = warehouse_load.warehouse_store(spark, base)
     wh.create("fact_sales")
     rows = []
@@ -404,6 +432,12 @@ def dim_employees_history(spark: SparkSession, root: str) -> DataFrame:
         lambda wh: dimension_changes.apply_employee_changes(wh, m.feeds.staff_feed, m.ops.stores))
 
 
+def apply_sales_corrections(spark: SparkSession, root: str) -> DataFrame:
+    tables, feeds = _stored_tables(spark, root), Feeds(spark, root)
+    return _changed_dimension(spark, root, "fact_sales", star.fact_sales(extract.extract_transactions(tables["transactions"])),
+                              lambda wh: dimension_changes.apply_sales_corrections(wh, feeds.txn_feed, tables))
+
+
 def employee_sales_by_month(spark: SparkSession, root: str) -> DataFrame:
     from tillstar.plans.changes import employee_history
     m = RetailModel(spark, root)
