@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillstar.jobs import feed_load, warehouse_load
 from tillstar.jobs.dimension_changes import apply_employee_changes
 from tillstar.operators.keys import assign_sequential_keys
+from tillstar.operators.merge import near_keys
 from tillstar.plans import extract, star
 from tillstar.plans.operational import plan_load
 from tillstar.sinks import lake
@@ -57,6 +58,15 @@ def test_insert_if_absent_replay_inserts_nothing(spark, scratch):
     assert got == [(1, "old"), (2, "x")]
 
 
+def test_small_load_reads_the_range_of_its_keys(spark, scratch):
+    spark.range(1000).repartitionByRange(10, "id").write.parquet(f"{scratch}/stored")
+    batch = spark.createDataFrame([(205,), (None,), (390,)], "id bigint")
+    near = near_keys(spark.read.parquet(f"{scratch}/stored"), batch, "id")
+    assert [near.agg(F.min("id"), F.max("id"), F.count("*")).first()[k] for k in range(3)] == [205, 390, 186]
+    assert "GreaterThanOrEqual(id,205), LessThanOrEqual(id,390)" in near._jdf.queryExecution().executedPlan().toString()
+    assert near_keys(near, batch.limit(0), "id").isEmpty()
+
+
 def test_over_long_text_rejected_and_trailing_spaces_trimmed(spark):
     feed = txn_rows(spark, [
         {"invoice_id": "INV-1", "line": 1, "size": "ABCDEFGHIJK"},          # 11 letters: rejected

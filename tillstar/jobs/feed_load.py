@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators.merge import insert_if_absent
+from tillstar.operators.merge import insert_if_absent, near_keys
 from tillstar.plans.operational import plan_load
 from tillstar.plans.quality import violations
 from tillstar.sinks.store import TableStore
@@ -57,7 +57,8 @@ def load_table(store: TableStore, feed: DataFrame, table_name: str,
     if parents is None:
         parents = {p: store.read(p) for p in spec.references.values()}
     outcomes = store.stage(plan_load(feed, spec, parents).outcomes, f"checked-{table_name}", ["is_rejected"])
-    new_rows = insert_if_absent(outcomes.where("NOT is_rejected"), store.read(table_name), spec.key)
+    checked = outcomes.where("NOT is_rejected")
+    new_rows = insert_if_absent(checked, near_keys(store.read(table_name), checked, spec.key[0]), spec.key)
 
     inserted = Observation(f"inserted_{table_name}")
     new_rows = new_rows.observe(inserted, F.count(F.lit(1)).alias("n"))
@@ -111,7 +112,8 @@ def load_all_or_nothing(store: TableStore, feeds: Feeds) -> DataFrame:
     if found.isEmpty():
         folders = {}
         for name, rows in checked.items():
-            new_rows = insert_if_absent(rows, store.read(name), OPERATIONAL[name].key)
+            key = OPERATIONAL[name].key
+            new_rows = insert_if_absent(rows, near_keys(store.read(name), rows, key[0]), key)
             folders[name] = [*store.folders(name), store.write_version(name, new_rows.select(*OPERATIONAL[name].column_names))]
         store.publish(folders)
     return found

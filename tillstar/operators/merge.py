@@ -21,6 +21,15 @@ def insert_if_absent(batch: DataFrame, stored: DataFrame, key: Sequence[str]) ->
     return batch.join(stored.select(*key), list(key), "left_anti")
 
 
+def near_keys(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The stored rows between the smallest and greatest `column` of `batch`, which should be a stored copy.
+
+    The scan passes over files, and parts of files, that hold nothing in that range.
+    """
+    low, high = batch.agg(F.min(column), F.max(column)).first()
+    return stored.where(F.col(column).between(F.lit(low), F.lit(high)))
+
+
 def key_violations(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """(key..., problem) for keys that are null, repeated in the batch or already stored."""
     null_key = F.greatest(*[F.col(k).isNull() for k in key]) if len(key) > 1 else F.col(key[0]).isNull()

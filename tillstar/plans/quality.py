@@ -49,30 +49,24 @@ def feed_quality_by_file(feeds: Feeds) -> DataFrame:
     txn = feeds.txn_feed
     key = list(spec.key)
 
-    # Exact repeats: rows minus distinct rows within the file.
-    distinct_rows = (txn.groupBy(*txn.columns).agg(F.count(F.lit(1)).alias("_n"))
-                     .groupBy("feed_file").agg(F.count(F.lit(1)).alias("distinct_rows")))
-
-    # Key repeats: all rows of a key in a later file, all but one in its first file.
-    per_key_file = txn.groupBy(*key, "feed_file").agg(F.count(F.lit(1)).alias("_n"))
+    # Exact repeats: rows minus distinct rows within the file. Key repeats: all rows of a key in a later file, all but one
+    # in its first file. Both come from the distinct rows of each key and file.
+    distinct = txn.groupBy(*txn.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_key_file = distinct.groupBy(*key, "feed_file").agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_distinct"))
     w = Window.partitionBy(*key).orderBy("feed_file")
     per_key_file = per_key_file.withColumn(
         "_rep", F.when(F.row_number().over(w) == 1, F.col("_n") - 1).otherwise(F.col("_n")))
-    key_repeats = per_key_file.groupBy("feed_file").agg(F.sum("_rep").cast("bigint").alias("key_repeats"))
+    repeats = per_key_file.groupBy("feed_file").agg(F.sum("_distinct").alias("distinct_rows"), F.sum("_rep").cast("bigint").alias("key_repeats"))
 
     # Row-level flags: null keys, over-long text, unknown references, late rows.
-    # Unknown references: distinct child values anti-joined with the parent feed's keys; only the
-    # missing values (the small side) are joined back to the rows.
     rows = txn
     ref_flags = []
     for i, (column, parent) in enumerate(spec.references.items()):
         pspec = OPERATIONAL[parent]
-        flag = f"_unknown_{i}"
-        values = txn.where(F.col(column).isNotNull()).select(column).distinct()
-        pkeys = feeds.table(pspec.feed).select(F.col(pspec.key[0]).alias(column))
-        missing = values.join(pkeys, column, "left_anti").withColumn(flag, F.lit(True))
-        rows = rows.join(missing, column, "left")
-        ref_flags.append(F.col(flag).isNotNull())
+        flag = f"_known_{i}"
+        known = feeds.table(pspec.feed).select(F.col(pspec.key[0]).alias(column)).distinct().withColumn(flag, F.lit(True))
+        rows = rows.join(known, column, "left")
+        ref_flags.append(F.col(column).isNotNull() & F.col(flag).isNull())
     unknown = reduce(lambda a, b: a | b, ref_flags)
     long_any = reduce(lambda a, b: a | b, [too_long(c, n) for c, n in spec.lengths.items()])
     null_key = F.col("invoice_id").isNull() | F.col("line").isNull()
@@ -84,7 +78,7 @@ def feed_quality_by_file(feeds: Feeds) -> DataFrame:
         F.count_if(unknown).alias("unknown_refs"),
         F.count_if(late).alias("late_rows"))
 
-    out = flags.join(distinct_rows, "feed_file").join(key_repeats, "feed_file")
+    out = flags.join(repeats, "feed_file")
     return out.select("feed_file", "rows",
                       (F.col("rows") - F.col("distinct_rows")).alias("exact_repeats"),
                       "key_repeats", "null_keys", "too_long", "unknown_refs", "late_rows")
