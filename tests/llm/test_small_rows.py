@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -192,6 +193,27 @@ def test_random_keys_stand_out(spark):
         assert [(s.start, s.end, s.kind) for s in r.spans] == [(start, start + 24, "random")]
 
 
+def test_randomness_tests_follow_their_formulas():
+    rng = random.Random(8)
+    chars = secrets.ALPHABETS["base32"]
+    links = np.array([[rng.random() for _ in chars] for _ in chars])
+    kinds = np.array([2 if c.isdigit() else 1 for c in chars])
+    for length in (20, 47):
+        run = rng.choices(range(32), k=length)
+        pairs = list(zip(run, run[1:]))
+        chi_squared = sum((run.count(c) - length / 32) ** 2 / (length / 32) for c in range(32))
+        plain = [(chi_squared / 31) ** 0.5, sum(kinds[a] != kinds[b] for a, b in pairs) / len(pairs), sum(links[a][b] for a, b in pairs) / len(pairs)]
+        assert secrets.RandomnessTests.results(np.array([run]), links, kinds)[0].tolist() == pytest.approx(plain)
+
+
+def test_counting_and_repetition_are_no_keys():
+    tests = secrets.RandomnessTests(secrets.Writing(np.zeros((secrets.NO_LETTER + 1) ** 2)))
+    for run in [*secrets.ALPHABETS.values(), "A" * 40, "0" * 5_000, "01" * 20, "-" * 30, "ABC123" * 6, "a" * 100_000]:
+        assert tests.judge(run)[1] > 0.01, run[:40]
+    made_up = "".join(random.Random(9).choices(secrets.ALPHABETS["base64"], k=3_000))
+    assert tests.judge(made_up)[1] < 1e-9
+
+
 @pytest.mark.parametrize("share", [0.01, 0.1])
 def test_drawn_keys_are_found_among_ordinary_runs(spark, share):
     # All keys are made up: drawn at random for this test.

@@ -1,13 +1,14 @@
 """Find secrets in texts: known forms by pattern, unknown keys by how random they are.
 
 A long run of key characters may be a key or an ordinary word, name or path. For each run the
-encoding is inferred from its characters. Its p-value is the chance that ordinary writing yields the
-run, divided by the chance that a random key of that encoding does. Writing yields a ratio of at most
-p with a chance of at most p, so this one number weighs character counts, changes between
-lower case, upper case and digits, and the order of letters together, however they depend on each other.
-The letter pairs of ordinary writing are counted in the corpus itself, outside such runs. Over all runs
-of the corpus, separately for each length band, the Benjamini-Hochberg rule then picks the p-value up to
-which at most a share `rate` of the reported runs is expected to be ordinary.
+encoding is inferred from its characters, and three tests are taken: chi-squared for equal use of the
+encoding's alphabet, the number of runs of lower case, upper case and digits, and the serial correlation,
+that is how well each character follows from the one before. The letter pairs of ordinary writing, counted
+in the corpus itself outside such runs, set what the tests yield for writing; drawn keys set what they yield for
+keys. The p-value is the ratio of the two likelihoods of the three results together: writing yields a ratio
+of at most p with a chance of at most p. Over all runs of the corpus, separately for each encoding and
+length band, the Benjamini-Hochberg rule then picks the p-value up to which at most a share `rate` of the
+reported runs is expected to be ordinary.
 """
 
 from __future__ import annotations
@@ -59,7 +60,13 @@ NEXT = {
 COUNTING = 0.1
 # Letters are numbered from 0; all else is NO_LETTER, which also stands before a word.
 NO_LETTER = 26
-LETTERS = bytes(c - 97 if 97 <= c < 123 else c - 65 if 65 <= c < 91 else NO_LETTER for c in range(256))
+LETTERS = np.array([c - 97 if 97 <= c < 123 else c - 65 if 65 <= c < 91 else NO_LETTER for c in range(256)])
+# Lower case, upper case, digit, other.
+KIND_OF = np.array([0 if 97 <= c < 123 else 1 if 65 <= c < 91 else 2 if 48 <= c < 58 else 3 for c in range(256)])
+# Lengths for which the tests are set; a run goes by the greatest that isn't above its own.
+LENGTHS = np.unique((20 * 1.1 ** np.arange(26)).astype(int))
+# Squared distance from the tests' usual results that one random key in 1,000 exceeds.
+UNLIKE_KEYS = 16.3
 # Writing that counts besides the corpus, so that a small one is judged sensibly too.
 SAMPLE = """the introduction and documentation of international standards with other information about this question
     there are several settings for each user name that can change when the service starts again after an update
@@ -73,8 +80,8 @@ PAIR_PRIOR, ARBITRARY = 20, 0.1
 
 def letter_pairs(text: str) -> np.ndarray:
     """How often each letter follows each other one or a word's start, outside long runs."""
-    codes = np.frombuffer(CANDIDATE.sub(" ", f" {text}").encode("ascii", "replace").translate(LETTERS), np.uint8)
-    return np.bincount(codes[:-1].astype(np.int16) * (NO_LETTER + 1) + codes[1:], minlength=(NO_LETTER + 1) ** 2)
+    codes = LETTERS[np.frombuffer(CANDIDATE.sub(" ", f" {text}").encode("ascii", "replace"), np.uint8)]
+    return np.bincount(codes[:-1] * (NO_LETTER + 1) + codes[1:], minlength=(NO_LETTER + 1) ** 2)
 
 
 class Writing:
@@ -84,37 +91,96 @@ class Writing:
         counts = (pairs + letter_pairs(SAMPLE)).reshape(NO_LETTER + 1, -1)[:, :NO_LETTER]
         single = counts.sum(axis=0) / counts.sum()
         follows = (counts + PAIR_PRIOR * single) / (counts.sum(axis=1, keepdims=True) + PAIR_PRIOR)
-        self.follows = ((1 - ARBITRARY) * follows + ARBITRARY / NO_LETTER).tolist()
-
-    def log_chance(self, run: str) -> float:
-        """Natural logarithm of the chance that writing of this length is `run`."""
-        total, state, letter, last = 0.0, "start", NO_LETTER, -9
-        for code in run.encode("ascii"):
-            now = LETTERS[code]
-            if now == NO_LETTER:
-                kind = after = "digit" if 48 <= code < 58 else "other"
-                chance = 0.1 if kind == "digit" else 0.25
-            else:
-                kind = after = "lower" if code >= 97 else "upper"
-                if kind == "upper":
-                    after = "caps" if state in ("capital", "caps") else "capital"
-                chance = self.follows[NO_LETTER if after == "capital" else letter][now]
-            total += math.log((1 - COUNTING) * NEXT[state][kind] * chance + COUNTING / 3 * (abs(code - last) <= 1))
-            state, letter, last = after, now, code
-        return total
-
-
-def randomness_p(token: str, writing: Writing) -> float:
-    """Bound on the chance that ordinary writing looks as much like a random key; 1 for lower-case words, which no encoding yields."""
-    body = token.rstrip("=")
-    if body.isalpha() and body[1:].islower():
-        return 1.0
-    size = next((len(chars) for chars in ALPHABETS.values() if set(body) <= set(chars)), None)
-    if size is None:
-        return 1.0
-    # Each encoding is as likely as the others.
-    ratio = writing.log_chance(body) + len(body) * math.log(size) + math.log(len(ALPHABETS))
-    return math.exp(max(-700.0, min(0.0, ratio)))
+        self.follows = (1 - ARBITRARY) * follows + ARBITRARY / NO_LETTER
+
+    def chain(self, chars: np.ndarray) -> np.ndarray:
+        """Chance of each of `chars` after each state, in writing that has no others.
+
+        The first states are the last characters; then come the same after an upper-case letter, and the start.
+        """
+        size, letter, kinds = len(chars), LETTERS[chars], KIND_OF[chars]
+        chances = np.empty((2 * size + 1, size))
+        for state in range(2 * size + 1):
+            last = state % size
+            name = "start" if state == 2 * size else ["lower", "caps" if state >= size else "capital", "digit", "other"][kinds[last]]
+            inside = self.follows[letter[last] if name in ("lower", "capital", "caps") else NO_LETTER]
+            capital = inside if name in ("capital", "caps") else self.follows[NO_LETTER]
+            for at, (kind, code) in enumerate(zip(kinds, letter)):
+                chance = [inside, capital][kind][code] if kind < 2 else 0.1 if kind == 2 else 0.25
+                chances[state, at] = NEXT[name][["lower", "upper", "digit", "other"][kind]] * chance
+        return chances / chances.sum(axis=1, keepdims=True)
+
+
+def draw_writing(chain: np.ndarray, kinds: np.ndarray, shape: tuple[int, int], rng: np.random.Generator) -> np.ndarray:
+    """Runs of writing, one a row, as places in the alphabet of `chain`."""
+    size, up_to = len(kinds), np.cumsum(chain, axis=1)
+    runs, state = np.empty(shape, np.int64), np.full(shape[0], 2 * size)
+    for at in range(shape[1]):
+        now = np.minimum((rng.random((shape[0], 1)) > up_to[state]).sum(axis=1), size - 1)
+        runs[:, at], state = now, now + size * ((state < 2 * size) & (kinds[state % size] == 1) & (kinds[now] == 1))
+    return runs
+
+
+class RandomnessTests:
+    """Chi-squared, runs and serial-correlation tests for each encoding, set against ordinary writing.
+
+    All three are taken for runs of writing and for random keys, both drawn here for each encoding and
+    many lengths. Their means and covariances tell how likely any three results are together, so tests that
+    depend on each other don't count twice.
+    """
+
+    def __init__(self, writing: Writing, drawn: int = 3000):
+        rng = np.random.default_rng(0)
+        self.encodings = []
+        for text in ALPHABETS.values():
+            chars = np.frombuffer(text.encode(), np.uint8)
+            place = np.full(256, -1)
+            place[chars] = np.arange(len(chars))
+            chain, kinds, size = writing.chain(chars), KIND_OF[chars], len(chars)
+            near = abs(chars[:, None].astype(int) - chars) <= 1
+            links = np.log(size * ((1 - COUNTING) * (chain[:size] + chain[size:-1]) / 2 + COUNTING / 3 * near))
+            plain, keys = draw_writing(chain, kinds, (drawn, LENGTHS[-1]), rng), rng.integers(0, size, (drawn, LENGTHS[-1]))
+            fits = [[self._fit(self.results(runs[:, :n], links, kinds)) for runs in (plain, keys)] for n in LENGTHS]
+            self.encodings.append((place, links, kinds, fits))
+
+    @staticmethod
+    def results(runs: np.ndarray, links: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+        """The three test results of each run, a row of places in the alphabet, in proportion to its length."""
+        (rows, length), size = runs.shape, len(kinds)
+        counts = np.bincount((runs + size * np.arange(rows)[:, None]).ravel(), minlength=rows * size).reshape(rows, size)
+        uniformity = np.sqrt(((counts - length / size) ** 2).sum(axis=1) * size / length / (size - 1))
+        changes = (kinds[runs[:, 1:]] != kinds[runs[:, :-1]]).mean(axis=1)
+        return np.stack([uniformity, changes, links[runs[:, :-1], runs[:, 1:]].mean(axis=1)], axis=1)
+
+    @staticmethod
+    def _fit(results: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        """Mean, inverse covariance and half the logarithm of the covariance's determinant."""
+        spread = np.cov(results.T) + 1e-6 * np.eye(3)
+        return results.mean(axis=0), np.linalg.inv(spread), np.linalg.slogdet(spread)[1] / 2
+
+    def judge(self, token: str) -> tuple[int, float]:
+        """The token's encoding, as a place in ALPHABETS, and its p-value.
+
+        That is a bound on the chance that writing looks as much like a random key. It is 1 for lower-case words,
+        for characters of no single encoding, and for what random keys hardly ever yield.
+        """
+        body = token.rstrip("=")
+        codes = np.frombuffer(body.encode(), np.uint8)
+        for at, (place, links, kinds, fits) in enumerate(self.encodings):
+            run = place[codes]
+            if run.min() >= 0:
+                break
+        else:
+            return at, 1.0
+        if body.isalpha() and body[1:].islower():
+            return at, 1.0
+        found = self.results(run[None], links, kinds)[0]
+        (plain, plain_inverse, plain_size), (key, key_inverse, key_size) = fits[np.searchsorted(LENGTHS, len(run), "right") - 1]
+        found = np.where((found - key) * (key - plain) > 0, key, found)  # less like writing than keys are: as good as a key
+        from_plain, from_key = ((found - plain) @ plain_inverse @ (found - plain), (found - key) @ key_inverse @ (found - key))
+        if from_key > UNLIKE_KEYS:
+            return at, 1.0
+        return at, math.exp(max(-700.0, min(0.0, (from_key - from_plain) / 2 + key_size - plain_size)))
 
 
 def known_spans(text: str) -> list[tuple[int, int, str]]:
@@ -123,8 +189,8 @@ def known_spans(text: str) -> list[tuple[int, int, str]]:
             for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
 
 
-def random_candidates(text: str, taken: list[tuple[int, int, str]], writing: Writing) -> list[tuple[int, int, int, int]]:
-    """(start, end, length band, significance level) of runs outside the known forms."""
+def random_candidates(text: str, taken: list[tuple[int, int, str]], tests: RandomnessTests) -> list[tuple[int, int, int, int]]:
+    """(start, end, band of encoding and length, significance level) of runs outside the known forms."""
     out, taken, k = [], sorted(taken), 0
     reach = 0
     for m in CANDIDATE.finditer(text):
@@ -132,17 +198,17 @@ def random_candidates(text: str, taken: list[tuple[int, int, str]], writing: Wri
             reach = max(reach, taken[k][1])
             k += 1
         if reach <= m.start():
-            p = max(randomness_p(m[0], writing), 1e-300)
+            encoding, p = tests.judge(m[0])
             level = min(LAST_LEVEL, int(-math.log10(p) * LEVELS_PER_DECADE))
-            out.append((m.start(), m.end(), (m.end() - m.start()).bit_length(), level))
+            out.append((m.start(), m.end(), 64 * encoding + (m.end() - m.start()).bit_length(), level))
     return out
 
 
 def discovery_limits(candidates: DataFrame, rate: float) -> DataFrame:
-    """For each length band the lowest significance level at which the false-discovery rate holds.
+    """For each band the lowest significance level at which the false-discovery rate holds.
 
     `candidates` has band and level, one row per run. Level L stands for p-values of at most
-    10^(-L / LEVELS_PER_DECADE). The result has at most one row for each doubling of the length.
+    10^(-L / LEVELS_PER_DECADE). The result has at most one row for each encoding and doubling of the length.
     """
     counts = candidates.groupBy("band", "level").count()
     total = Window.partitionBy("band")
@@ -175,7 +241,7 @@ def find_secrets(docs: DataFrame, rate: float = 0.01) -> DataFrame:
     Offsets are code points, ends exclusive. A null text counts as empty and has no spans.
     Repeated rows are searched each; other columns are not read.
     """
-    writing = corpus_writing(docs)
+    tests = RandomnessTests(corpus_writing(docs))
 
     def make():
         def each(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -183,7 +249,7 @@ def find_secrets(docs: DataFrame, rate: float = 0.01) -> DataFrame:
             for text in batch.column(1).to_pylist():
                 spans = known_spans(text or "")
                 known.append([{"start": s, "end": e, "kind": KINDS.index(k)} for s, e, k in spans])
-                runs.append([{"start": s, "end": e, "band": b, "level": v} for s, e, b, v in random_candidates(text or "", spans, writing)])
+                runs.append([{"start": s, "end": e, "band": b, "level": v} for s, e, b, v in random_candidates(text or "", spans, tests)])
             span = [("start", pa.int64()), ("end", pa.int64())]
             return pa.RecordBatch.from_pydict({
                 "doc_id": batch.column(0),
@@ -196,7 +262,7 @@ def find_secrets(docs: DataFrame, rate: float = 0.01) -> DataFrame:
         docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")), make,
         "doc_id bigint, known array<struct<start:bigint,end:bigint,kind:int>>, "
         "runs array<struct<start:bigint,end:bigint,band:int,level:int>>"), "secret-spans")
-    limits = discovery_limits(found.select(F.inline("runs")), rate).collect()  # one row a length band
+    limits = discovery_limits(found.select(F.inline("runs")), rate).collect()  # one row a band
 
     def significant(run):
         return reduce(or_, [(run["band"] == x["band"]) & (run["level"] >= x["least"]) for x in limits], F.lit(False))
