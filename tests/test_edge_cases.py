@@ -58,15 +58,32 @@ def test_insert_if_absent_replay_inserts_nothing(spark, scratch):
     assert got == [(1, "old"), (2, "x")]
 
 
-def test_small_load_reads_the_range_of_its_keys(spark, scratch):
+def test_load_of_many_keys_reads_their_range(spark, scratch):
     spark.range(1000).repartitionByRange(10, "id").write.parquet(f"{scratch}/stored")
     batch = spark.createDataFrame([(205,), (None,), (390,)], "id bigint")
-    near = near_keys(spark.read.parquet(f"{scratch}/stored"), batch, "id")
+    near = near_keys(spark.read.parquet(f"{scratch}/stored"), batch, "id", listed=1)
     assert [near.agg(F.min("id"), F.max("id"), F.count("*")).first()[k] for k in range(3)] == [205, 390, 186]
     assert "GreaterThanOrEqual(id,205), LessThanOrEqual(id,390)" in near._jdf.queryExecution().executedPlan().toString()
     assert near_keys(near, batch.limit(0), "id").isEmpty()
 
 
+def test_small_load_of_scattered_keys_reads_few_files(spark, scratch):
+    # Every file spans nearly the same range and has too many numbers for a dictionary; only Bloom filters tell files apart.
+    store = TableStore(spark, scratch, OPERATIONAL)
+    rows = spark.range(1_600_000).select((F.col("id") * 2).alias("store_id"), F.col("id").cast("string").alias("city"))
+    store.append("stores", rows.repartition(8, "store_id"))
+
+    def rows_scanned(df):
+        df.collect()
+        return df._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+    batch = spark.createDataFrame([(40_000,), (None,), (900_001,), (3_000_003,)], "store_id bigint")
+    near = near_keys(store.read("stores"), batch, "store_id")
+    assert [r.store_id for r in near.collect()] == [40_000]
+    assert 0 < rows_scanned(near) <= 400_000
+    assert rows_scanned(near_keys(store.read("stores"), batch, "store_id", listed=2)) > 1_200_000
+
+
 def test_over_long_text_rejected_and_trailing_spaces_trimmed(spark):
     feed = txn_rows(spark, [
         {"invoice_id": "INV-1", "line": 1, "size": "ABCDEFGHIJK"},          # 11 letters: rejected

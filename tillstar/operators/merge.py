@@ -8,6 +8,8 @@ each key's versions are resolved in parallel.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,11 +23,24 @@ def insert_if_absent(batch: DataFrame, stored: DataFrame, key: Sequence[str]) ->
     return batch.join(stored.select(*key), list(key), "left_anti")
 
 
-def near_keys(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The stored rows between the smallest and greatest `column` of `batch`, which should be a stored copy.
+# Keys that go into the scan of the stored rows one by one; a batch with more is likely to touch every file anyway.
+LISTED_KEYS = 1_000
+# Spark hands a longer list of values to Parquet as a range only.
+VALUES_PER_LIST = 10
 
-    The scan passes over files, and parts of files, that hold nothing in that range.
+
+def near_keys(stored: DataFrame, batch: DataFrame, column: str, listed: int = LISTED_KEYS) -> DataFrame:
+    """The stored rows that may share a `column` value with `batch`, which should be a stored copy.
+
+    For a batch of at most `listed` values these are the rows with one of them: the scan passes over files, and
+    parts of files, whose value range or Bloom filter rules all of them out. For a larger one they are the rows between its smallest
+    and greatest value.
     """
+    values = [r[0] for r in batch.where(F.col(column).isNotNull()).select(column).distinct().limit(listed + 1).collect()]
+    if len(values) <= listed:
+        values.sort()
+        lists = [F.col(column).isin(values[at:at + VALUES_PER_LIST]) for at in range(0, len(values), VALUES_PER_LIST)]
+        return stored.where(reduce(or_, lists, F.lit(False)))
     low, high = batch.agg(F.min(column), F.max(column)).first()
     return stored.where(F.col(column).between(F.lit(low), F.lit(high)))
 

@@ -53,6 +53,13 @@ FLAT = "_versions/flat-"
 ROWS_PER_FILE = 1_000_000
 
 
+def key_index(spec: TableSpec) -> dict[str, str]:
+    """Write options for a Bloom filter of the key's first column in each part of a file, as large as its values need."""
+    if not spec.key:
+        return {}
+    return {f"parquet.bloom.filter.enabled#{spec.key[0]}": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+
+
 class TableStore:
     """Named Parquet tables under `root`."""
 
@@ -133,7 +140,7 @@ class TableStore:
                 order = [c for c, _ in spec.partition_by] + list(spec.key or spec.column_names[:1])
                 folder = f"{FLAT}{name}-{uuid.uuid4().hex[:12]}"
                 self._made[folder] = time.time()
-                rows.repartitionByRange(most, *order).sortWithinPartitions(*order).write.parquet(f"{self.root}/{folder}")
+                rows.repartitionByRange(most, *order).sortWithinPartitions(*order).write.options(**key_index(spec)).parquet(f"{self.root}/{folder}")
                 joined[name] = [folder, *(f for f in self.folders(name) if f not in folders)]
                 if taken is not None:
                     joined[f"taken:{name}"] = [folder]
@@ -178,7 +185,7 @@ class TableStore:
         return self._stored(df, self.specs[name]).hint("rebalance", *layout).drop(*layout) if layout else df
 
     def _write(self, df: DataFrame, spec: TableSpec, mode: str, folder: str) -> None:
-        writer = self._stored(df, spec).write.mode(mode)
+        writer = self._stored(df, spec).write.mode(mode).options(**key_index(spec))
         if spec.partition_by and not folder.startswith(FLAT):
             writer = writer.partitionBy(*[c for c, _ in spec.partition_by])
         writer.parquet(f"{self.root}/{folder}")
