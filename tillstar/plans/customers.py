@@ -73,8 +73,9 @@ def recommended_products(fact: DataFrame, until: dt.date, most: int = 10) -> Dat
 
     A product scores by its number of buyers, times how much more often than chance it shares baskets with something the
     customer bought. That factor is the lower end of its range of error, so pairs seen a few times don't count. Each
-    customer is offered the most popular products, as many as they bought and `most` more, and those related to their own:
-    no customer meets the whole range. `fact` is read several times, so give a stored copy.
+    customer is offered the most popular products, as many as they bought and `most` more, so `most` of these are new to them. A
+    related product counts only if it scores no less than the last of these, and if it is as near the top for the product that it
+    is related to. The others can't be among the best. `fact` is read several times, so give a stored copy.
     """
     past = sale_lines(fact).where((F.col("sale_date") <= F.lit(until)) & F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
     bought = past.select("customer_id", "product_id").distinct()
@@ -85,15 +86,19 @@ def recommended_products(fact: DataFrame, until: dt.date, most: int = 10) -> Dat
     place = F.row_number().over(Window.partitionBy("buyers").orderBy("product_id"))
     popular = buyers.join(ahead, "buyers").select("product_id", "buyers", (F.col("ahead") + place).alias("place"))
 
-    offered = bought.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
-    offered = offered.select("customer_id", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("n") + most)).alias("place"))
+    places = bought.groupBy("customer_id").agg((F.count(F.lit(1)) + most).alias("places"))
+    offered = places.select("customer_id", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("places"))).alias("place"))
     offered = offered.join(popular, "place").select("customer_id", "product_id", F.col("buyers").cast("double").alias("score"))
 
     pairs = products_bought_together(past).where("baskets > 9").withColumn("factor", F.expr("lift * (1 - 3 / sqrt(baskets))")).where("factor > 1")
     pairs = pairs.select(F.inline(F.array(*[F.struct(F.col(a).alias("product_id"), F.col(b).alias("other"), "factor")
                                             for a, b in (("product_a", "product_b"), ("product_b", "product_a"))])))
-    related = bought.join(pairs, "product_id").groupBy("customer_id", F.col("other").alias("product_id")).agg(F.max("factor").alias("factor"))
-    related = related.join(buyers, "product_id").select("customer_id", "product_id", (F.col("buyers") * F.col("factor")).alias("score"))
+    pairs = pairs.join(buyers.withColumnRenamed("product_id", "other"), "other").select("product_id", "other", (F.col("buyers") * F.col("factor")).alias("score"))
+    pairs = pairs.withColumn("place", F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("score"), "other")))
+    least = places.join(popular.select(F.col("place").alias("places"), F.col("buyers").alias("least")), "places", "left")
+    near = (F.col("place") <= F.col("places")) & (F.col("score") >= F.coalesce("least", F.lit(0)))
+    own = bought.join(least, "customer_id").withColumnRenamed("product_id", "own_id")
+    related = own.join(pairs, (F.col("own_id") == F.col("product_id")) & near).select("customer_id", F.col("other").alias("product_id"), "score")
 
     scored = offered.union(related).groupBy("customer_id", "product_id").agg(F.max("score").alias("score"))
     scored = scored.join(bought, ["customer_id", "product_id"], "left_anti")
