@@ -132,6 +132,15 @@ def test_links_grow_with_a_group(spark):
     assert len(lines_left(spark, [line, *copies])) <= 0.05 * len(copies)
 
 
+def test_lines_linked_through_another_one_go(spark):
+    # Made-up groups of a line and five that each differ from it in other letters: all like the first, none like each other.
+    rng = random.Random(5)
+    lines = [" ".join(rng.choices(WORDS, k=30))[:110] for _ in range(40)]
+    altered = [line[:at] + "qqqqqq" + line[at + 6:] for line in lines for at in (2, 24, 46, 68, 90)]
+    left = lines_left(spark, lines + altered)
+    assert left >= set(range(40)) and len(left) <= 50
+
+
 def test_most_lines_with_a_replaced_word_go(spark):
     rng = random.Random(4)
     lines = [" ".join(rng.choices(WORDS, k=60)) for _ in range(200)]

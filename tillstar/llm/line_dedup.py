@@ -6,10 +6,9 @@ fingerprint in six blocks: short lines and those of scripts without spaces one o
 long lines one of their distinct words. The hashes of these parts lie on a circle, and a block holds the five that follow
 a fixed point. So it is equal in two lines with a chance of about the fifth power of the share of parts they have in common.
 
-Lines that share a block form a bucket. Each is compared, by edit distance, with the bucket's smallest line only, so the work
-and the links grow in proportion to a bucket. Lines that are like none of their buckets' smallest ones meet again in narrower
-buckets, of those that share two blocks. Of each group of linked lines, the occurrence in the smallest doc_id, and there the first, stays;
-the others go from their texts.
+Lines that share a block form a bucket. Each is compared, by edit distance, with the bucket's smallest line first, which joins most
+of them into groups. Then the lines outside a bucket's largest group are compared with all lines of its other groups, so no link within a
+bucket is lost. Of each group of linked lines, the occurrence in the smallest doc_id, and there the first, stays; the others go from their texts.
 """
 
 from __future__ import annotations
@@ -94,16 +93,14 @@ def _similar(one: Column, other: Column) -> Column:
     return F.when(both, close(one["letters"], other["letters"])).otherwise(close(one["words"], other["words"]))
 
 
-def _linked(docs: DataFrame, prints: DataFrame, blocks: int) -> tuple[DataFrame, DataFrame]:
-    """Links of similar lines (line and hub), and the rows of `prints` whose line was compared but is like no other.
-
-    Buckets hold the lines that share `blocks` blocks of their fingerprints.
-    """
+def _buckets(prints: DataFrame, blocks: int) -> DataFrame:
+    """line and bucket: the lines that share `blocks` blocks of their fingerprints."""
     keys = F.array(*[F.xxhash64("pieces", F.lit(str(k)), *k) for k in combinations(PRINT, blocks)])
-    buckets = prints.select("line", F.explode(keys).alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.min("line").alias("hub"), F.max("line").alias("last")).where("hub < last").drop("last")
-    pairs = stage(buckets.join(shared, "bucket").where("line <> hub").select("line", "hub").distinct(), "line-pairs")
+    return prints.select("line", F.explode(keys).alias("bucket"))
+
 
+def _judged(docs: DataFrame, prints: DataFrame, pairs: DataFrame) -> DataFrame:
+    """line, hub and whether the two are similar, for every row of `pairs`."""
     # The texts of just these lines, each from one document that has it.
     wanted = pairs.select("line").union(pairs.select("hub")).distinct().join(prints, "line").groupBy("line").agg(F.first("doc_id").alias("doc_id"), F.first("at").alias("at"))
     wanted = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("line", "at")).alias("wanted"))
@@ -112,18 +109,47 @@ def _linked(docs: DataFrame, prints: DataFrame, blocks: int) -> tuple[DataFrame,
     texts = stage(texts, "line-texts")
     hubs = texts.select(F.col("line").alias("hub"), F.col("text").alias("hub_text"))
     judged = pairs.join(texts, "line").join(hubs, "hub").select("line", "hub", _similar(F.col("text"), F.col("hub_text")).alias("similar"))
-    judged = stage(judged, "line-links")
+    return stage(judged, "line-links")
+
+
+def _linked(docs: DataFrame, prints: DataFrame, blocks: int) -> tuple[DataFrame, DataFrame]:
+    """Links of similar lines (line and hub), and the rows of `prints` whose line was compared but is like no other.
+
+    Each line is compared with the smallest one of its buckets, which hold the lines that share `blocks` blocks.
+    """
+    buckets = _buckets(prints, blocks)
+    shared = buckets.groupBy("bucket").agg(F.min("line").alias("hub"), F.max("line").alias("last")).where("hub < last").drop("last")
+    pairs = stage(buckets.join(shared, "bucket").where("line <> hub").select("line", "hub").distinct(), "line-pairs")
+    judged = _judged(docs, prints, pairs)
     alone = judged.groupBy("line").agg(F.max("similar").alias("similar")).where("NOT similar")
     return judged.where("similar").select("line", "hub"), prints.join(alone, "line", "left_semi")
 
 
+def _missed_links(docs: DataFrame, prints: DataFrame, groups: DataFrame) -> DataFrame:
+    """Links (line and hub) between lines that share a bucket but are in different `groups` after `_linked`.
+
+    Two lines of one group need no link of their own. In each bucket, the lines outside its largest group are compared with
+    all that are in other groups, but for the smallest line, which all were compared with.
+    """
+    grouped = _buckets(prints, 1).distinct().join(groups.withColumnRenamed("node", "line"), "line", "left").select(
+        "bucket", "line", F.coalesce("component", "line").alias("group"))
+    sizes = grouped.groupBy("bucket", "group").agg(F.count("*").alias("n"), F.min("line").alias("hub"))
+    mixed = sizes.groupBy("bucket").agg(F.min("hub").alias("hub"), F.max(F.struct("n", "group"))["group"].alias("main"), F.count("*").alias("groups"), F.sum("n").alias("n"))
+    rest = stage(grouped.join(mixed.where("groups > 1 AND n > 2").drop("groups", "n"), "bucket").where("line <> hub").drop("hub"), "line-rest")
+    others = rest.select("bucket", F.col("line").alias("hub"), F.col("group").alias("hub_group"))
+    pairs = rest.where("group <> main").join(others, "bucket").where("group <> hub_group AND (hub_group = main OR line > hub)")
+    pairs = stage(pairs.select(F.greatest("line", "hub").alias("line"), F.least("line", "hub").alias("hub")).distinct(), "line-pairs")
+    return _judged(docs, prints, pairs).where("similar").select("line", "hub")
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """doc_id and at of every line that repeats an earlier one: all occurrences but the one that stays."""
     places = stage(fingerprints(_lines(docs)), "line-places")
     prints = (places.where(F.col("kind") != AS_WRITTEN).groupBy("line", (F.col("kind") == PIECES).alias("pieces"))
               .agg(*[F.first(c).alias(c) for c in ("doc_id", "at", *PRINT)]))
-    links, alone = _linked(docs, prints, 1)
-    groups = connected_components(links.union(_linked(docs, alone, 2)[0]))
+    links, _ = _linked(docs, prints, 1)
+    groups = connected_components(links)
+    groups = connected_components(links.union(_missed_links(docs, prints, groups)))
 
     # One occurrence stays: the smallest doc_id of the group, and its first line there.
     placed = places.where(F.col("kind") != WORDS_TOO).join(groups.withColumnRenamed("node", "line"), "line", "left").select(
