@@ -141,6 +141,18 @@ def test_lines_linked_through_another_one_go(spark):
     assert left >= set(range(40)) and len(left) <= 50
 
 
+def test_one_link_joins_a_line_with_a_large_group(spark):
+    # Made-up copies of one line with a letter changed; all but the last are taken as a group already.
+    line = " ".join(random.Random(8).sample(WORDS, 12))
+    docs = documents(spark, [(k, line[:k] + "x" + line[k + 1:]) for k in range(0, 60, 2)]).select("doc_id", "text")
+    prints = line_dedup.fingerprints(line_dedup._lines(docs)).withColumn("pieces", F.col("kind") == line_dedup.PIECES)
+    first, *others, last = sorted(r.line for r in prints.select("line").distinct().collect())
+    groups = spark.createDataFrame([(other, first) for other in others], "node bigint, component bigint")
+    shared = line_dedup._shared_buckets(prints, 1)
+    links = line_dedup._missed_links(shared, line_dedup._texts(docs, prints, shared), groups).collect()
+    assert {tuple(link) for link in links} == {(last, first)} and len(links) <= line_dedup.BLOCKS
+
+
 def test_most_lines_with_a_replaced_word_go(spark):
     rng = random.Random(4)
     lines = [" ".join(rng.choices(WORDS, k=60)) for _ in range(200)]

@@ -34,6 +34,8 @@ PIECES, WORDS, WORDS_TOO, AS_WRITTEN = range(4)
 # Up to this length edits count characters, beyond it words.
 SPELLED_OUT = 400
 BLOCKS, BLOCK_HASHES = 6, 5
+# Lines of a bucket that one task compares with all others.
+PART_LINES = 500
 PRINT = [f"block{k}" for k in range(BLOCKS)]
 UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 
@@ -99,47 +101,60 @@ def _buckets(prints: DataFrame, blocks: int) -> DataFrame:
     return prints.select("line", F.explode(keys).alias("bucket"))
 
 
-def _judged(docs: DataFrame, prints: DataFrame, pairs: DataFrame) -> DataFrame:
-    """line, hub and whether the two are similar, for every row of `pairs`."""
-    # The texts of just these lines, each from one document that has it.
-    wanted = pairs.select("line").union(pairs.select("hub")).distinct().join(prints, "line").groupBy("line").agg(F.first("doc_id").alias("doc_id"), F.first("at").alias("at"))
+def _texts(docs: DataFrame, prints: DataFrame, shared: DataFrame) -> DataFrame:
+    """line and its `spelled` text for every line of `shared`, read from one document that has it."""
+    wanted = shared.select("line").distinct().join(prints, "line").groupBy("line").agg(F.first("doc_id").alias("doc_id"), F.first("at").alias("at"))
     wanted = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("line", "at")).alias("wanted"))
     found = docs.join(wanted, "doc_id").select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("at"))
     texts = found.select("at.line", spelled(normal_line(F.get("lines", "at.at"))).alias("text")).groupBy("line").agg(F.first("text").alias("text"))
-    texts = stage(texts, "line-texts")
-    hubs = texts.select(F.col("line").alias("hub"), F.col("text").alias("hub_text"))
-    judged = pairs.join(texts, "line").join(hubs, "hub").select("line", "hub", _similar(F.col("text"), F.col("hub_text")).alias("similar"))
-    return stage(judged, "line-links")
+    return stage(texts, "line-texts")
+
+
+def _shared_buckets(prints: DataFrame, blocks: int) -> DataFrame:
+    """bucket, line, the bucket's smallest line `hub` and its number of lines `n`, for buckets of two lines or more."""
+    buckets = _buckets(prints, blocks)
+    shared = buckets.groupBy("bucket").agg(F.min("line").alias("hub"), F.max("line").alias("last"), F.count("*").alias("n")).where("hub < last").drop("last")
+    return stage(buckets.join(shared, "bucket"), "line-buckets")
 
 
-def _linked(docs: DataFrame, prints: DataFrame, blocks: int) -> tuple[DataFrame, DataFrame]:
+def _linked(docs: DataFrame, prints: DataFrame, blocks: int, shared: DataFrame | None = None, texts: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Links of similar lines (line and hub), and the rows of `prints` whose line was compared but is like no other.
 
     Each line is compared with the smallest one of its buckets, which hold the lines that share `blocks` blocks.
     """
-    buckets = _buckets(prints, blocks)
-    shared = buckets.groupBy("bucket").agg(F.min("line").alias("hub"), F.max("line").alias("last")).where("hub < last").drop("last")
-    pairs = stage(buckets.join(shared, "bucket").where("line <> hub").select("line", "hub").distinct(), "line-pairs")
-    judged = _judged(docs, prints, pairs)
+    shared = _shared_buckets(prints, blocks) if shared is None else shared
+    pairs = shared.where("line <> hub").select("line", "hub").distinct()
+    texts = _texts(docs, prints, shared) if texts is None else texts
+    hubs = texts.select(F.col("line").alias("hub"), F.col("text").alias("hub_text"))
+    judged = stage(pairs.join(texts, "line").join(hubs, "hub").select("line", "hub", _similar(F.col("text"), F.col("hub_text")).alias("similar")), "line-links")
     alone = judged.groupBy("line").agg(F.max("similar").alias("similar")).where("NOT similar")
     return judged.where("similar").select("line", "hub"), prints.join(alone, "line", "left_semi")
 
 
-def _missed_links(docs: DataFrame, prints: DataFrame, groups: DataFrame) -> DataFrame:
+def _missed_links(shared: DataFrame, texts: DataFrame, groups: DataFrame) -> DataFrame:
     """Links (line and hub) between lines that share a bucket but are in different `groups` after `_linked`.
 
     Two lines of one group need no link of their own. In each bucket, the lines outside its largest group are compared with
-    all that are in other groups, but for the smallest line, which all were compared with.
+    all that are in other groups, but for the smallest line, which all were compared with. The joins compare as they go, so
+    only links leave them, and a line needs just one with the largest group. Comparisons still grow with the lines outside the
+    largest group times all lines of the bucket; those of a large bucket are dealt out in parts of PART_LINES lines.
     """
-    grouped = _buckets(prints, 1).distinct().join(groups.withColumnRenamed("node", "line"), "line", "left").select(
-        "bucket", "line", F.coalesce("component", "line").alias("group"))
-    sizes = grouped.groupBy("bucket", "group").agg(F.count("*").alias("n"), F.min("line").alias("hub"))
-    mixed = sizes.groupBy("bucket").agg(F.min("hub").alias("hub"), F.max(F.struct("n", "group"))["group"].alias("main"), F.count("*").alias("groups"), F.sum("n").alias("n"))
-    rest = stage(grouped.join(mixed.where("groups > 1 AND n > 2").drop("groups", "n"), "bucket").where("line <> hub").drop("hub"), "line-rest")
-    others = rest.select("bucket", F.col("line").alias("hub"), F.col("group").alias("hub_group"))
-    pairs = rest.where("group <> main").join(others, "bucket").where("group <> hub_group AND (hub_group = main OR line > hub)")
-    pairs = stage(pairs.select(F.greatest("line", "hub").alias("line"), F.least("line", "hub").alias("hub")).distinct(), "line-pairs")
-    return _judged(docs, prints, pairs).where("similar").select("line", "hub")
+    grouped = shared.where("n > 2").select("bucket", "line", "hub").distinct().join(groups.withColumnRenamed("node", "line"), "line", "left").select(
+        "bucket", "line", "hub", F.coalesce("component", "line").alias("group"))
+    sizes = grouped.groupBy("bucket", "group").agg(F.count("*").alias("n"))
+    mixed = sizes.groupBy("bucket").agg(F.max(F.struct("n", "group")).alias("main"), F.sum("n").alias("n")).where("n > main.n").select(
+        "bucket", F.col("main.group").alias("main"), F.ceil((F.col("n") - F.col("main.n")) / PART_LINES).cast("int").alias("parts"))
+    rest = stage(grouped.join(mixed, "bucket").where("line <> hub").drop("hub"), "line-rest")
+    rest = rest.join(texts, "line")
+
+    few = rest.where("group <> main").withColumn("part", F.pmod(F.xxhash64("line"), F.col("parts")).cast("int"))
+    others = rest.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
+        "bucket", "part", F.col("line").alias("hub"), F.col("group").alias("hub_group"), F.col("text").alias("hub_text"), "main")
+    same_part = (few["bucket"] == others["bucket"]) & (few["part"] == others["part"])
+    similar = _similar(few["text"], others["hub_text"])
+    with_main = few.join(others.where("hub_group = main"), same_part & similar, "left_semi").select("line", F.col("main").alias("hub"))
+    apart = (few["line"] > others["hub"]) & (few["group"] != others["hub_group"])
+    return with_main.union(few.join(others.where("hub_group <> main"), same_part & apart & similar).select("line", "hub"))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -147,9 +162,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     places = stage(fingerprints(_lines(docs)), "line-places")
     prints = (places.where(F.col("kind") != AS_WRITTEN).groupBy("line", (F.col("kind") == PIECES).alias("pieces"))
               .agg(*[F.first(c).alias(c) for c in ("doc_id", "at", *PRINT)]))
-    links, _ = _linked(docs, prints, 1)
+    shared = _shared_buckets(prints, 1)
+    texts = _texts(docs, prints, shared)
+    links, _ = _linked(docs, prints, 1, shared, texts)
     groups = connected_components(links)
-    groups = connected_components(links.union(_missed_links(docs, prints, groups)))
+    groups = connected_components(links.union(_missed_links(shared, texts, groups)))
 
     # One occurrence stays: the smallest doc_id of the group, and its first line there.
     placed = places.where(F.col("kind") != WORDS_TOO).join(groups.withColumnRenamed("node", "line"), "line", "left").select(
